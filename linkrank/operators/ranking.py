@@ -205,3 +205,111 @@ def best_page(ranks: DataFrame) -> DataFrame:
     return best.where(F.col("best").isNotNull()).select(
         F.col("best.page").alias("page"), F.col("best.rank").alias("rank")
     )
+
+
+def edges_with_degree(
+    edges: DataFrame, split_rows: int | None = None, partitions: int | None = None
+) -> DataFrame:
+    """``src, dst, out_degree``: each usable link row with its source's degree.
+
+    Rows are laid out by source (hot sources cut into pieces) and kept in
+    memory and on disk for reuse across rounds. Repeated rows stay repeated.
+    """
+    spark = edges.sparkSession
+    n_out = partitions or shuffle_partitions(spark)
+    links = G.usable_links(edges).select("src", "dst")
+    degrees = G.out_degrees(links).persist(StorageLevel.MEMORY_AND_DISK)
+    total = degrees.agg(F.sum("out_degree")).first()[0] or 0
+    hot = skew.hot_keys(degrees, "src", "out_degree", skew.split_threshold(total, split_rows))
+    # Any piece number is correct here, since the degree row is copied to
+    # every piece; a row-level id spreads even one repeated pair evenly.
+    salted = skew.salt(
+        links.withColumn("row_id", F.monotonically_increasing_id()), "src", hot, ["dst", "row_id"]
+    )
+    return (
+        salted.join(skew.replicate(degrees, "src", hot), ["src", "part"])
+        .repartition(n_out, "src", "part")
+        .sortWithinPartitions("src", "part")
+        .select("src", "dst", "out_degree")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+
+
+def edge_contributions(joined: DataFrame) -> DataFrame:
+    """``page, contribution``: rank / out_degree sent along each link row
+    (input: ``dst, out_degree, rank``)."""
+    return joined.select(
+        F.col("dst").alias("page"), (F.col("rank") / F.col("out_degree")).alias("contribution")
+    )
+
+
+def join_edge_ranks(with_degree: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``src, dst, out_degree, rank``: links of ranked sources only."""
+    return with_degree.join(ranks.withColumnRenamed("page", "src"), "src", "inner")
+
+
+def join_adjacency_ranks(adj: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``src, targets, rank``: neighbour lists of ranked sources only."""
+    return adj.join(ranks.withColumnRenamed("page", "src"), "src", "inner")
+
+
+def adjacency_contributions(joined: DataFrame) -> DataFrame:
+    """``page, contribution``: one row per listed neighbour with rank / list length
+    (input: ``targets, rank``)."""
+    return joined.select(
+        F.explode("targets").alias("page"),
+        (F.col("rank") / F.size("targets")).alias("contribution"),
+    )
+
+
+def pagerank_until_converged(
+    edges: DataFrame,
+    tolerance: float = 1e-6,
+    max_rounds: int = 100,
+    damping: float = DEFAULT_DAMPING,
+    distinct: bool = False,
+    state_dir: str | None = None,
+    split_rows: int | None = None,
+) -> DataFrame:
+    """``page, rank, n_rounds``: rounds as in :func:`pagerank` until, after a
+    round k >= 1, the ranked pages equal those of round k-1 and no rank moved
+    by more than ``tolerance``, or until ``max_rounds``.
+
+    Every round's ranks are written under ``state_dir``; a stopped run resumes
+    from the last complete round (its stop test is repeated from the tables).
+    """
+    spark = edges.sparkSession
+    state_dir = state_dir or run_dir(spark, "pagerank_converged")
+
+    def read(k: int) -> DataFrame:
+        return spark.read.schema(RANK_SCHEMA).parquet(_round_path(state_dir, k))
+
+    def settled(k: int) -> bool:
+        if k == 0:
+            return False
+        prev = read(k - 1).withColumnRenamed("rank", "before")
+        moved = prev.join(read(k), "page", "full_outer").agg(
+            F.sum(F.when(F.col("before").isNull() | F.col("rank").isNull(), 1).otherwise(0)),
+            F.max(F.abs(F.col("rank") - F.col("before"))),
+        ).first()
+        return (moved[0] or 0) == 0 and (moved[1] is None or moved[1] <= tolerance)
+
+    done = last_complete_round(spark, state_dir, max_rounds)
+    if done == 0 and not _exists(spark, posixpath.join(_round_path(state_dir, 0), "_SUCCESS")):
+        initial_ranks_of(G.source_pages(edges)).write.mode("overwrite").parquet(
+            _round_path(state_dir, 0)
+        )
+    k = done
+    if not (settled(k) or k == max_rounds):
+        graph = prepare_graph(edges, distinct=distinct, split_rows=split_rows)
+        try:
+            while True:
+                k += 1
+                rank_round(graph, read(k - 1), damping).write.mode("overwrite").parquet(
+                    _round_path(state_dir, k)
+                )
+                if settled(k) or k == max_rounds:
+                    break
+        finally:
+            graph.release()
+    return read(k).withColumn("n_rounds", F.lit(k).cast("int"))
