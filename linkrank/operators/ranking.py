@@ -48,9 +48,14 @@ class RankGraph:
 
     links: DataFrame  # src, part, dst, weight; cached, partitioned by (src, part)
     degrees: DataFrame  # src, out_degree, n_targets; cached, one row per source
-    hot: DataFrame  # src, n_parts: sources split over several tasks (bounded)
+    hot: DataFrame | None  # src, n_parts: sources split over several tasks (bounded)
     n_pairs: int
 
+    @property
+    def keys(self) -> list[str]:
+        """Join keys of the layout: the source, plus its piece when some are split."""
+        return ["src"] if self.hot is None else ["src", "part"]
+
     @property
     def sources(self) -> DataFrame:
         """``page``: every page with an out-link."""
@@ -59,7 +64,8 @@ class RankGraph:
     def release(self) -> None:
         self.links.unpersist()
         self.degrees.unpersist()
-        self.hot.unpersist()
+        if self.hot is not None:
+            self.hot.unpersist()
 
 
 def _base(damping: float) -> float:
@@ -86,19 +92,24 @@ def prepare_graph(
     ).persist(StorageLevel.MEMORY_AND_DISK)
     n_pairs = degrees.agg(F.sum("n_targets")).first()[0] or 0
     threshold = skew.split_threshold(n_pairs, split_rows)
-    hot = skew.hot_keys(degrees, "src", "n_targets", threshold).cache()
+    hot = skew.hot_table(degrees, "src", "n_targets", threshold)
     weight = (
         F.lit(1.0) / F.col("n_targets")
         if distinct
         else F.col("n_links").cast("double") / F.col("out_degree")
     )
-    salted = skew.salt(pairs, "src", hot, ["dst"])
-    degree_pieces = skew.replicate(degrees, "src", hot)
+    if hot is None:
+        keys = ["src"]
+        weighted = pairs.join(degrees, "src")
+    else:
+        keys = ["src", "part"]
+        weighted = skew.salt(pairs, "src", hot, ["dst"]).join(
+            skew.replicate(degrees, "src", hot), keys
+        )
     links = (
-        salted.join(degree_pieces, ["src", "part"])
-        .select("src", "part", "dst", weight.alias("weight"))
-        .repartition(n_out, "src", "part")
-        .sortWithinPartitions("src", "part")
+        weighted.select(*keys, "dst", weight.alias("weight"))
+        .repartition(n_out, *keys)
+        .sortWithinPartitions(*keys)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     links.count()
@@ -112,8 +123,10 @@ def initial_ranks_of(sources: DataFrame) -> DataFrame:
 
 def rank_round(graph: RankGraph, ranks: DataFrame, damping: float = DEFAULT_DAMPING) -> DataFrame:
     """One round: send rank along the weighted links, sum per target, damp."""
-    senders = skew.replicate(ranks.select(F.col("page").alias("src"), "rank"), "src", graph.hot)
-    contributions = graph.links.join(senders, ["src", "part"]).select(
+    senders = ranks.select(F.col("page").alias("src"), "rank")
+    if graph.hot is not None:
+        senders = skew.replicate(senders, "src", graph.hot)
+    contributions = graph.links.join(senders, graph.keys).select(
         F.col("dst").alias("page"), (F.col("rank") * F.col("weight")).alias("contribution")
     )
     return apply_damping(sum_contributions(contributions), damping)
@@ -220,7 +233,7 @@ def edges_with_degree(
     links = G.usable_links(edges).select("src", "dst")
     degrees = G.out_degrees(links).persist(StorageLevel.MEMORY_AND_DISK)
     total = degrees.agg(F.sum("out_degree")).first()[0] or 0
-    hot = skew.hot_keys(degrees, "src", "out_degree", skew.split_threshold(total, split_rows))
+    hot = skew.hot_table(degrees, "src", "out_degree", skew.split_threshold(total, split_rows))
     # Any piece number is correct here, since the degree row is copied to
     # every piece; a row-level id spreads even one repeated pair evenly.
     salted = skew.salt(

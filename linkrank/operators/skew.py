@@ -35,20 +35,40 @@ def hot_keys(counts: DataFrame, key: str, count_col: str, threshold: int) -> Dat
     )
 
 
-def salt(big: DataFrame, key: str, hot: DataFrame, spread_cols: list[str]) -> DataFrame:
+def salt(
+    big: DataFrame, key: str, hot: DataFrame | None, spread_cols: list[str]
+) -> DataFrame:
     """Add ``part``: 0 for ordinary keys, a hash of ``spread_cols`` modulo
-    ``n_parts`` for hot ones. ``hot`` is broadcast; its size is bounded."""
+    ``n_parts`` for hot ones. ``hot`` is broadcast; its size is bounded.
+    ``None`` means no key is hot."""
+    if hot is None:
+        return big.withColumn("part", F.lit(0))
     joined = big.join(F.broadcast(hot), key, "left")
     n_parts = F.coalesce(F.col("n_parts"), F.lit(1))
     part = F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), n_parts).cast("int")
     return joined.withColumn("part", part).drop("n_parts")
 
 
-def replicate(small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+def replicate(small: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
     """Copy each row of a one-row-per-key table once per piece of its key,
     adding ``part``; ordinary keys keep one copy with ``part = 0``."""
+    if hot is None:
+        return small.withColumn("part", F.lit(0))
     joined = small.join(F.broadcast(hot), key, "left")
     n_parts = F.coalesce(F.col("n_parts"), F.lit(1))
     return joined.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1))).drop(
         "n_parts"
     )
+
+
+def hot_table(counts: DataFrame, key: str, count_col: str, threshold: int) -> DataFrame | None:
+    """The cached hot-key table, or None when no key exceeds ``threshold``.
+
+    The table has at most ``total_rows / threshold`` rows; it is computed once
+    and reused by every join that needs it.
+    """
+    hot = hot_keys(counts, key, count_col, threshold).cache()
+    if hot.isEmpty():
+        hot.unpersist()
+        return None
+    return hot
