@@ -72,3 +72,21 @@ def hot_table(counts: DataFrame, key: str, count_col: str, threshold: int) -> Da
         hot.unpersist()
         return None
     return hot
+
+
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, key: str, threshold: int, spread_cols: list[str]
+) -> DataFrame:
+    """``rows`` joined with a one-row-per-key table, with hot keys split.
+
+    Keys holding more than ``threshold`` rows are found with a partial
+    aggregate; their rows are spread over pieces by a hash of ``spread_cols``
+    and the matching ``per_key`` row is copied to each piece.
+    """
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = hot_table(counts, key, "_n", threshold)
+    if hot is None:
+        return rows.join(per_key, key)
+    joined = salt(rows, key, hot, spread_cols).join(replicate(per_key, key, hot), [key, "part"])
+    hot.unpersist()
+    return joined.drop("part")
