@@ -86,13 +86,16 @@ def prepare_graph(
     """
     spark = edges.sparkSession
     n_out = partitions or shuffle_partitions(spark)
-    pairs = G.link_multiplicity(edges)
+    # Kept only while the layout is built, so the combine runs once.
+    pairs = G.link_multiplicity(edges).persist(StorageLevel.MEMORY_AND_DISK)
     degrees = pairs.groupBy("src").agg(
         F.sum("n_links").alias("out_degree"), F.count(F.lit(1)).alias("n_targets")
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    n_pairs = degrees.agg(F.sum("n_targets")).first()[0] or 0
+    stats = degrees.agg(F.sum("n_targets"), F.max("n_targets")).first()
+    n_pairs, widest = stats[0] or 0, stats[1] or 0
     threshold = skew.split_threshold(n_pairs, split_rows)
-    hot = skew.hot_table(degrees, "src", "n_targets", threshold)
+    # Only when some source exceeds the threshold is a hot-source table built.
+    hot = skew.hot_table(degrees, "src", "n_targets", threshold) if widest > threshold else None
     weight = (
         F.lit(1.0) / F.col("n_targets")
         if distinct
@@ -113,6 +116,7 @@ def prepare_graph(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     links.count()
+    pairs.unpersist()
     return RankGraph(links=links, degrees=degrees, hot=hot, n_pairs=n_pairs)
 
 
@@ -169,7 +173,7 @@ def pagerank(
     damping: float = DEFAULT_DAMPING,
     distinct: bool = False,
     state_dir: str | None = None,
-    checkpoint_every: int = 2,
+    checkpoint_every: int = 5,
     split_rows: int | None = None,
 ) -> DataFrame:
     """``page, rank`` after ``rounds`` rounds; see the module docstring.
