@@ -344,3 +344,75 @@ def triangle_count(edges: DataFrame) -> DataFrame:
     tri = first.join(second, "v").join(closing, ["u", "w"])
     corners = tri.select(F.explode(F.array("u", "v", "w")).alias("page"))
     return corners.groupBy("page").agg(F.count(F.lit(1)).alias("triangles"))
+
+
+# ------------------------------------------------------ strong components
+
+
+def _propagate_min(links: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
+    """``page, c``: least label reaching each page along ``links`` (src -> dst)."""
+    for round_no in range(1, max_rounds + 1):
+        pushed = links.join(labels.withColumnRenamed("page", "src"), "src").select(
+            F.col("dst").alias("page"), "c"
+        )
+        new = (
+            labels.unionByName(pushed)
+            .groupBy("page")
+            .agg(F.min("c").alias("c"))
+            .checkpoint(eager=True)
+        )
+        changed = not new.join(labels.withColumnRenamed("c", "old"), "page").where(
+            F.col("c") != F.col("old")
+        ).isEmpty()
+        labels = new
+        if not changed:
+            break
+    return labels
+
+
+def strongly_connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """``page, component, component_size``: component = smallest title of the
+    page's strongly connected component.
+
+    Colouring (Orzan, 2004): every remaining page takes the least title that
+    reaches it; the page whose own title is its colour is a root, and the
+    pages of that colour that reach the root backwards form the root's
+    component. Those pages are removed and the rest is coloured again.
+    """
+    links = G.distinct_edges(edges).where(F.col("src") != F.col("dst")).checkpoint(eager=True)
+    left = pages_of(edges).checkpoint(eager=True)
+    done = None
+    while not left.isEmpty():
+        inside = (
+            links.join(left.withColumnRenamed("page", "src"), "src")
+            .join(left.withColumnRenamed("page", "dst"), "dst")
+            .select("src", "dst")
+            .checkpoint(eager=True)
+        )
+        colours = _propagate_min(inside, left.select("page", F.col("page").alias("c")), max_rounds)
+        # Backward search from each root, staying inside its colour.
+        member = colours.where(F.col("page") == F.col("c")).select("page", "c")
+        back = inside.join(colours.withColumnRenamed("page", "src"), "src").join(
+            colours.select(F.col("page").alias("dst"), F.col("c").alias("cd")), "dst"
+        ).where(F.col("c") == F.col("cd")).select("src", "dst", "c").checkpoint(eager=True)
+        for _ in range(max_rounds):
+            found = (
+                back.join(member.select(F.col("page").alias("dst"), "c"), ["dst", "c"])
+                .select(F.col("src").alias("page"), "c")
+                .join(member, "page", "left_anti")
+                .distinct()
+                .checkpoint(eager=True)
+            )
+            if found.isEmpty():
+                break
+            member = member.unionByName(found).checkpoint(eager=True)
+        member = member.withColumnRenamed("c", "component")
+        done = member if done is None else done.unionByName(member)
+        done = done.checkpoint(eager=True)
+        left = left.join(member, "page", "left_anti").checkpoint(eager=True)
+    if done is None:
+        return edges.sparkSession.createDataFrame(
+            [], "page string, component string, component_size bigint"
+        )
+    sizes = done.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return done.join(sizes, "component").select("page", "component", "component_size")

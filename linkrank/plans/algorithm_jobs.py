@@ -43,3 +43,7 @@ def k_core(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.triangle_count(edges_of(spark, tables_dir))
+
+
+def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.strongly_connected_components(edges_of(spark, tables_dir))

@@ -181,3 +181,57 @@ def test_label_propagation_is_within_components(spark, sf001):
         by_label[r.community].add(comps[r.page])
     assert all(len(c) == 1 for c in by_label.values())
     assert all(itertools.islice(by_label, 1))
+
+
+def _tarjan(links):
+    out = collections.defaultdict(set)
+    nodes = set()
+    for s, d in links:
+        out[s].add(d)
+        nodes.update((s, d))
+    index, low, on, stack, comp = {}, {}, set(), [], {}
+    counter = [0]
+    for root in sorted(nodes):
+        if root in index:
+            continue
+        work = [(root, iter(sorted(out[root])))]
+        index[root] = low[root] = counter[0]
+        counter[0] += 1
+        stack.append(root)
+        on.add(root)
+        while work:
+            v, it = work[-1]
+            nxt = next(it, None)
+            if nxt is not None:
+                if nxt not in index:
+                    index[nxt] = low[nxt] = counter[0]
+                    counter[0] += 1
+                    stack.append(nxt)
+                    on.add(nxt)
+                    work.append((nxt, iter(sorted(out[nxt]))))
+                elif nxt in on:
+                    low[v] = min(low[v], index[nxt])
+                continue
+            work.pop()
+            if work:
+                low[work[-1][0]] = min(low[work[-1][0]], low[v])
+            if low[v] == index[v]:
+                members = []
+                while True:
+                    w = stack.pop()
+                    on.discard(w)
+                    members.append(w)
+                    if w == v:
+                        break
+                for w in members:
+                    comp[w] = (min(members), len(members))
+    return comp
+
+
+def test_strong_components(spark, sf001, links):
+    expected = _tarjan(links)
+    got = {
+        r.page: (r.component, r.component_size)
+        for r in J.strongly_connected_components(spark, sf001).collect()
+    }
+    assert got == expected
