@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import algorithms as A
+from linkrank.operators.walks import top_pages_by_walks
 from linkrank.plans.edge_jobs import edges_of
 
 # Default start page of the walks and distances: the large index page.
@@ -47,3 +48,8 @@ def triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.strongly_connected_components(edges_of(spark, tables_dir))
+
+
+def approx_pagerank_walks(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most important pages by random-walk PageRank estimates."""
+    return top_pages_by_walks(edges_of(spark, tables_dir), k)

@@ -235,3 +235,19 @@ def test_strong_components(spark, sf001, links):
         for r in J.strongly_connected_components(spark, sf001).collect()
     }
     assert got == expected
+
+
+def test_walk_estimates_near_exact_for_top_pages(spark, sf001, links):
+    from linkrank.operators.walks import indexed_targets
+
+    exact = _power(links)
+    top = J.approx_pagerank_walks(spark, sf001, 10).collect()
+    assert [r.position for r in top] == list(range(1, 11))
+    for r in top[:5]:
+        assert r.est_rank == pytest.approx(exact[r.page], rel=0.1)
+    targets, degrees = indexed_targets(spark.read.parquet(f"{sf001}/wiki_links.parquet").dropna())
+    per_src = {r.src: r.deg for r in degrees.collect()}
+    seen = collections.defaultdict(set)
+    for r in targets.collect():
+        seen[r.src].add(r.idx)
+    assert all(seen[s] == set(range(d)) for s, d in per_src.items())
