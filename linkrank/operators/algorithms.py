@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
+from linkrank.operators import ranking as R
 from linkrank.operators import skew
 
 CHECKPOINT_EVERY = 4
@@ -100,15 +101,15 @@ def hop_distance(edges: DataFrame, start: str, max_hops: int | None = None) -> D
     """``page, hops``: least number of links from ``start`` (forward), for every
     reachable page; ``start`` itself has 0. Breadth-first, one frontier per round."""
     spark = edges.sparkSession
-    links = G.distinct_edges(edges).checkpoint(eager=True)
+    graph = R.prepare_graph(edges, distinct=True)
     seen = spark.createDataFrame([(start, 0)], "page string, hops int")
-    frontier = seen.select("page")
+    frontier = seen.select("page", F.lit(0).alias("hops"))
     hops = 0
     while max_hops is None or hops < max_hops:
         hops += 1
         reached = (
-            frontier.join(links, frontier.page == links.src)
-            .select(F.col("dst").alias("page"))
+            R.push_along(graph, frontier, "hops", weighted=False)
+            .select("page")
             .distinct()
             .join(seen, "page", "left_anti")
             .checkpoint(eager=True)
@@ -117,7 +118,9 @@ def hop_distance(edges: DataFrame, start: str, max_hops: int | None = None) -> D
             break
         seen = seen.unionByName(reached.select("page", F.lit(hops).alias("hops")))
         seen = _cut(seen, hops)
-        frontier = reached
+        frontier = reached.select("page", F.lit(hops).alias("hops"))
+    seen = seen.checkpoint(eager=True)
+    graph.release()
     return seen
 
 
@@ -142,16 +145,12 @@ def _normalised_walk(
     system with no per-round action, check convergence every ``check_every``
     rounds (cutting the lineage there) and normalise once at the end.
     """
-    pairs = G.distinct_edges(edges)
+    graph = R.prepare_graph(edges, distinct=True)
     pages = pages_of(edges)
     if teleport is not None:
         pages = pages.unionByName(teleport.select("page")).distinct()
     pages = pages.checkpoint(eager=True)
     n = pages.count()
-    degrees = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    links = pairs.join(degrees, "src").select(
-        "src", "dst", (F.lit(damping) / F.col("deg")).alias("w")
-    ).checkpoint(eager=True)
     if teleport is None:
         restart = pages.select("page", F.lit((1.0 - damping) / n).alias("t"))
     else:
@@ -162,9 +161,7 @@ def _normalised_walk(
     x = base.select("page", F.col("t").alias("x"))
     previous = x
     for round_no in range(1, max_rounds + 1):
-        inflow = links.join(x.withColumnRenamed("page", "src"), "src").select(
-            F.col("dst").alias("page"), (F.col("x") * F.col("w")).alias("x")
-        )
+        inflow = R.push_along(graph, x, "x").select("page", (F.col("x") * F.lit(damping)).alias("x"))
         # The restart term rides in the same aggregate, so a round is one
         # join and one (partial, then final) sum per page.
         x = (
@@ -181,6 +178,8 @@ def _normalised_walk(
             previous = x
             if moved[0] <= tolerance * (moved[1] or 1.0):
                 break
+    x = x.checkpoint(eager=True)
+    graph.release()
     total = x.agg(F.sum("x")).first()[0]
     return x.select("page", (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -212,7 +211,11 @@ def personalized_pagerank(
 def hits(edges: DataFrame, rounds: int = 20) -> DataFrame:
     """``page, hub, authority`` after ``rounds`` rounds of mutual reinforcement
     over distinct links, each vector scaled to unit Euclidean length per round."""
-    pairs = G.distinct_edges(edges).checkpoint(eager=True)
+    forward = R.prepare_graph(edges, distinct=True)
+    links = G.usable_links(edges)
+    backward = R.prepare_graph(
+        links.select(F.col("dst").alias("src"), F.col("src").alias("dst")), distinct=True
+    )
     pages = pages_of(edges).checkpoint(eager=True)
     hub = pages.select("page", F.lit(1.0).alias("hub"))
     auth = pages.select("page", F.lit(1.0).alias("authority"))
@@ -222,25 +225,21 @@ def hits(edges: DataFrame, rounds: int = 20) -> DataFrame:
         scale = 1.0 / norm if norm > 0 else 0.0
         return scores.select("page", (F.col(col) * F.lit(scale)).alias(col)).checkpoint(eager=True)
 
-    for _ in range(rounds):
-        inflow = (
-            pairs.join(hub.withColumnRenamed("page", "src"), "src")
-            .groupBy(F.col("dst").alias("page"))
-            .agg(F.sum("hub").alias("authority"))
-        )
-        auth = pages.join(inflow, "page", "left").select(
-            "page", F.coalesce(F.col("authority"), F.lit(0.0)).alias("authority")
-        )
-        outflow = (
-            pairs.join(auth.withColumnRenamed("page", "dst"), "dst")
-            .groupBy(F.col("src").alias("page"))
-            .agg(F.sum("authority").alias("hub"))
+    def gather(graph, values: DataFrame, col: str) -> DataFrame:
+        sums = R.push_along(graph, values, col, weighted=False).groupBy("page").agg(
+            F.sum(col).alias(col)
         )
-        hub = pages.join(outflow, "page", "left").select(
-            "page", F.coalesce(F.col("hub"), F.lit(0.0)).alias("hub")
+        return pages.join(sums, "page", "left").select(
+            "page", F.coalesce(F.col(col), F.lit(0.0)).alias(col)
         )
+
+    for _ in range(rounds):
+        auth = gather(forward, hub.withColumnRenamed("hub", "authority"), "authority")
+        hub = gather(backward, auth.withColumnRenamed("authority", "hub"), "hub")
         auth = unit(auth, "authority")
         hub = unit(hub, "hub")
+    forward.release()
+    backward.release()
     return hub.join(auth, "page")
 
 
@@ -252,13 +251,13 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
     graph. Every page starts with its own title; each round it takes the label
     most frequent among its neighbours (ties to the smallest label). Counting
     labels is a partial aggregate per (page, label), so hubs stay spread."""
-    pairs = undirected_pairs(edges)
-    nbrs = _both_ways(pairs).checkpoint(eager=True)
+    both = _both_ways(undirected_pairs(edges)).select(F.col("v").alias("src"), F.col("u").alias("dst"))
+    graph = R.prepare_graph(both, distinct=True)
     labels = pages_of(edges).select("page", F.col("page").alias("label"))
     for round_no in range(1, rounds + 1):
         counts = (
-            nbrs.join(labels.withColumnRenamed("page", "v"), "v")
-            .groupBy("u", "label")
+            R.push_along(graph, labels, "label", weighted=False)
+            .groupBy(F.col("page").alias("u"), "label")
             .agg(F.count(F.lit(1)).alias("n"))
         )
         best = counts.groupBy("u").agg(F.min(F.struct((-F.col("n")).alias("k"), "label")).alias("b"))
@@ -266,6 +265,8 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
             best.select(F.col("u").alias("page"), F.col("b.label").alias("new")), "page", "left"
         ).select("page", F.coalesce("new", "label").alias("label"))
         labels = _cut(new, round_no, 2)
+    labels = labels.checkpoint(eager=True)
+    graph.release()
     return labels.withColumnRenamed("label", "community")
 
 
@@ -282,17 +283,21 @@ def k_core(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
     h-index is computed over its few distinct values, not its neighbours.
     """
     nbrs = _both_ways(undirected_pairs(edges)).checkpoint(eager=True)
+    graph = R.prepare_graph(nbrs.select(F.col("v").alias("src"), F.col("u").alias("dst")), distinct=True)
     est = nbrs.groupBy(F.col("u").alias("page")).agg(F.count(F.lit(1)).alias("core")).checkpoint(
         eager=True
     )
     for round_no in range(1, max_rounds + 1):
-        values = (
-            nbrs.join(est.select(F.col("page").alias("v"), F.col("core").alias("x")), "v")
-            .join(est.select(F.col("page").alias("u"), F.col("core").alias("own")), "u")
-            .select("u", F.least("x", "own").alias("x"))
-            .groupBy("u", "x")
+        received = (
+            R.push_along(graph, est, "core", weighted=False)
+            .groupBy(F.col("page").alias("u"), F.col("core").alias("x"))
             .agg(F.count(F.lit(1)).alias("c"))
         )
+        values = (
+            received.join(est.select(F.col("page").alias("u"), F.col("core").alias("own")), "u")
+            .groupBy("u", F.least("x", "own").alias("x"))
+            .agg(F.sum("c").alias("c"))
+        )
         # h-index: the largest h with at least h neighbours valued >= h, that
         # is the maximum over values x of min(x, neighbours valued >= x).
         w = Window.partitionBy("u").orderBy(F.desc("x")).rowsBetween(Window.unboundedPreceding, 0)
@@ -313,6 +318,7 @@ def k_core(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
         est = new
         if done:
             break
+    graph.release()
     return est.select("page", F.col("core").cast("int").alias("core"))
 
 

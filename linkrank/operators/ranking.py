@@ -127,13 +127,19 @@ def initial_ranks_of(sources: DataFrame) -> DataFrame:
 
 def rank_round(graph: RankGraph, ranks: DataFrame, damping: float = DEFAULT_DAMPING) -> DataFrame:
     """One round: send rank along the weighted links, sum per target, damp."""
-    senders = ranks.select(F.col("page").alias("src"), "rank")
+    contributions = push_along(graph, ranks, "rank").withColumnRenamed("rank", "contribution")
+    return apply_damping(sum_contributions(contributions), damping)
+
+
+def push_along(graph: RankGraph, values: DataFrame, col: str, weighted: bool = True) -> DataFrame:
+    """``page, <col>``: each page's value sent along its laid-out links to the
+    targets (times the link weight when ``weighted``). Only the value table
+    moves; values of split sources are copied to each of their pieces."""
+    senders = values.select(F.col("page").alias("src"), col)
     if graph.hot is not None:
         senders = skew.replicate(senders, "src", graph.hot)
-    contributions = graph.links.join(senders, graph.keys).select(
-        F.col("dst").alias("page"), (F.col("rank") * F.col("weight")).alias("contribution")
-    )
-    return apply_damping(sum_contributions(contributions), damping)
+    amount = F.col(col) * F.col("weight") if weighted else F.col(col)
+    return graph.links.join(senders, graph.keys).select(F.col("dst").alias("page"), amount.alias(col))
 
 
 def sum_contributions(contributions: DataFrame) -> DataFrame:
