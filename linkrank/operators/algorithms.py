@@ -208,9 +208,18 @@ def personalized_pagerank(
     return ranks.where(F.col("rank") > 0)
 
 
-def hits(edges: DataFrame, rounds: int = 20) -> DataFrame:
+def hits(edges: DataFrame, rounds: int = 20, rescale_every: int = 5) -> DataFrame:
     """``page, hub, authority`` after ``rounds`` rounds of mutual reinforcement
-    over distinct links, each vector scaled to unit Euclidean length per round."""
+    over distinct links, each vector scaled to unit Euclidean length per round.
+
+    Scaling a vector by a positive number commutes with the sums of a round,
+    so the per-round scaling is applied every ``rescale_every`` rounds (and
+    after the last): the direction of each vector is the same, and values stay
+    far from overflow (a round grows them by at most the squared number of
+    links). That cuts the lineage and runs the norm actions only there; the
+    other rounds run with no action. Pages without in-links (or out-links)
+    drop out of the sums and come back with 0 at the end.
+    """
     forward = R.prepare_graph(edges, distinct=True)
     links = G.usable_links(edges)
     backward = R.prepare_graph(
@@ -220,27 +229,37 @@ def hits(edges: DataFrame, rounds: int = 20) -> DataFrame:
     hub = pages.select("page", F.lit(1.0).alias("hub"))
     auth = pages.select("page", F.lit(1.0).alias("authority"))
 
-    def unit(scores: DataFrame, col: str) -> DataFrame:
-        norm = scores.agg(F.sqrt(F.sum(F.col(col) * F.col(col)))).first()[0] or 0.0
-        scale = 1.0 / norm if norm > 0 else 0.0
-        return scores.select("page", (F.col(col) * F.lit(scale)).alias(col)).checkpoint(eager=True)
-
     def gather(graph, values: DataFrame, col: str) -> DataFrame:
-        sums = R.push_along(graph, values, col, weighted=False).groupBy("page").agg(
+        return R.push_along(graph, values, col, weighted=False).groupBy("page").agg(
             F.sum(col).alias(col)
         )
-        return pages.join(sums, "page", "left").select(
-            "page", F.coalesce(F.col(col), F.lit(0.0)).alias(col)
-        )
 
-    for _ in range(rounds):
+    def unit(scores: DataFrame, col: str) -> DataFrame:
+        norm = scores.agg(F.sqrt(F.sum(F.col(col) * F.col(col)))).first()[0] or 0.0
+        scale = 1.0 / norm if norm > 0 else 0.0
+        return scores.select("page", (F.col(col) * F.lit(scale)).alias(col))
+
+    for round_no in range(1, rounds + 1):
+        cut = round_no % rescale_every == 0 or round_no == rounds
         auth = gather(forward, hub.withColumnRenamed("hub", "authority"), "authority")
+        if cut:
+            auth = auth.checkpoint(eager=True)
         hub = gather(backward, auth.withColumnRenamed("authority", "hub"), "hub")
-        auth = unit(auth, "authority")
-        hub = unit(hub, "hub")
+        if cut:
+            hub = hub.checkpoint(eager=True)
+            auth = unit(auth, "authority")
+            hub = unit(hub, "hub")
     forward.release()
     backward.release()
-    return hub.join(auth, "page")
+    return (
+        pages.join(hub, "page", "left")
+        .join(auth, "page", "left")
+        .select(
+            "page",
+            F.coalesce(F.col("hub"), F.lit(0.0)).alias("hub"),
+            F.coalesce(F.col("authority"), F.lit(0.0)).alias("authority"),
+        )
+    )
 
 
 # ------------------------------------------------------------ communities
