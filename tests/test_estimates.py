@@ -88,3 +88,20 @@ def test_similar_pages_match_brute_force(spark, edges):
     wanted = [p for p, j in truth.items() if j >= 0.9]
     assert wanted, "the made-up graph should hold near copies"
     assert sum(1 for p in wanted if p in got) >= 0.9 * len(wanted)
+
+
+def test_similar_pages_same_when_sources_are_split(spark, edges):
+    rnd = random.Random(5)
+    pool = [f"T{i}" for i in range(40)]
+    sets = {f"P{i:02d}": set(rnd.sample(pool, rnd.randint(5, 30))) for i in range(20)}
+    sets["Copy"] = set(sets["P03"])
+    sets["Near"] = set(sorted(sets["P07"])[1:])
+    rows = [(s, t) for s, ts in sets.items() for t in sorted(ts)]
+    rows += rows[:15] + [(None, "T1"), ("P01", None)]  # repeated rows and rows with a null end
+    whole = {(r.page_a, r.page_b): r.jaccard for r in similar_sources(edges(rows)).collect()}
+    split = {
+        (r.page_a, r.page_b): r.jaccard
+        for r in similar_sources(edges(rows), split_rows=4).collect()
+    }
+    assert whole[("Copy", "P03")] == 1.0
+    assert split == whole
