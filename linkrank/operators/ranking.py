@@ -27,7 +27,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -285,6 +285,19 @@ def adjacency_contributions(joined: DataFrame) -> DataFrame:
     )
 
 
+def _moved(before, after) -> list:
+    """Aggregates of the stop test: pages ranked in only one of two rounds,
+    and the largest absolute move of a rank held in both."""
+    return [
+        F.sum(F.when(before.isNull() | after.isNull(), 1).otherwise(0)).alias("changed"),
+        F.max(F.abs(after - before)).alias("moved"),
+    ]
+
+
+def _is_settled(changed, moved, tolerance: float) -> bool:
+    return (changed or 0) == 0 and (moved is None or moved <= tolerance)
+
+
 def pagerank_until_converged(
     edges: DataFrame,
     tolerance: float = 1e-6,
@@ -298,8 +311,10 @@ def pagerank_until_converged(
     round k >= 1, the ranked pages equal those of round k-1 and no rank moved
     by more than ``tolerance``, or until ``max_rounds``.
 
-    Every round's ranks are written under ``state_dir``; a stopped run resumes
-    from the last complete round (its stop test is repeated from the tables).
+    Every round's ranks are written under ``state_dir``, and the stop test is
+    observed by the same job that writes the round (one job per round); a
+    stopped run resumes from the last complete round, repeating its stop test
+    from the tables.
     """
     spark = edges.sparkSession
     state_dir = state_dir or run_dir(spark, "pagerank_converged")
@@ -311,11 +326,21 @@ def pagerank_until_converged(
         if k == 0:
             return False
         prev = read(k - 1).withColumnRenamed("rank", "before")
-        moved = prev.join(read(k), "page", "full_outer").agg(
-            F.sum(F.when(F.col("before").isNull() | F.col("rank").isNull(), 1).otherwise(0)),
-            F.max(F.abs(F.col("rank") - F.col("before"))),
+        row = prev.join(read(k), "page", "full_outer").agg(
+            *_moved(F.col("before"), F.col("rank"))
         ).first()
-        return (moved[0] or 0) == 0 and (moved[1] is None or moved[1] <= tolerance)
+        return _is_settled(row["changed"], row["moved"], tolerance)
+
+    def advance(graph: RankGraph, k: int) -> bool:
+        """Write round k from round k-1; the stop test rides on the same job."""
+        prev = read(k - 1).withColumnRenamed("rank", "before")
+        both = rank_round(graph, read(k - 1), damping).join(prev, "page", "full_outer")
+        moved = Observation(f"round-{k}")
+        both = both.observe(moved, *_moved(F.col("before"), F.col("rank")))
+        both.where(F.col("rank").isNotNull()).select("page", "rank").write.mode("overwrite").parquet(
+            _round_path(state_dir, k)
+        )
+        return _is_settled(moved.get["changed"], moved.get["moved"], tolerance)
 
     done = last_complete_round(spark, state_dir, max_rounds)
     if done == 0 and not _exists(spark, posixpath.join(_round_path(state_dir, 0), "_SUCCESS")):
@@ -328,10 +353,7 @@ def pagerank_until_converged(
         try:
             while True:
                 k += 1
-                rank_round(graph, read(k - 1), damping).write.mode("overwrite").parquet(
-                    _round_path(state_dir, k)
-                )
-                if settled(k) or k == max_rounds:
+                if advance(graph, k) or k == max_rounds:
                     break
         finally:
             graph.release()

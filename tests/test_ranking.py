@@ -100,3 +100,39 @@ def test_converged_stops_on_cycle(spark, edges):
     got = R.pagerank_until_converged(edges(CYCLE)).collect()
     assert {r.page for r in got} == {"A", "B", "C"}
     assert {r.n_rounds for r in got} == {1}
+
+
+def _converged_by_hand(rows, tolerance=1e-6, max_rounds=100):
+    links = [(s, d) for s, d in rows if s is not None and d is not None]
+    deg = {}
+    for s, _ in links:
+        deg[s] = deg.get(s, 0) + 1
+    ranks = {s: 1.0 for s in deg}
+    for k in range(1, max_rounds + 1):
+        sums = {}
+        for s, d in links:
+            if s in ranks:
+                sums[d] = sums.get(d, 0.0) + ranks[s] / deg[s]
+        new = {p: 0.15 + 0.85 * v for p, v in sums.items()}
+        settled = new.keys() == ranks.keys() and all(
+            abs(new[p] - ranks[p]) <= tolerance for p in new
+        )
+        ranks = new
+        if settled:
+            break
+    return ranks, k
+
+
+@pytest.mark.parametrize("max_rounds", [100, 7])
+def test_converged_matches_rounds_by_hand(spark, edges, max_rounds):
+    rows = [
+        ("A", "B"), ("A", "B"), ("A", "C"), ("B", "C"), ("C", "A"), ("C", "D"),
+        ("D", "D"), ("D", "A"), ("S", "A"), ("A", "E"),  # S links out only, E is dangling
+        ("A", None), (None, "B"),
+    ]
+    expected, rounds = _converged_by_hand(rows, max_rounds=max_rounds)
+    got = R.pagerank_until_converged(edges(rows), max_rounds=max_rounds).collect()
+    assert {r.n_rounds for r in got} == {rounds}
+    assert {r.page: r.rank for r in got} == pytest.approx(expected, abs=1e-9)
+    if max_rounds == 100:
+        assert rounds < 100
