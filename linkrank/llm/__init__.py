@@ -1,4 +1,3 @@
 """Training-data operators: fingerprints, chat formatting, quality scoring,
 mixing, WARC archives, sharding, near-duplicates, decontamination, URL lists
-and token counts. Each module holds one operator and the job that applies it
-to a folder of tables."""
+and token counts. Each module holds one operator."""

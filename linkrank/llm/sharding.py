@@ -29,35 +29,32 @@ def min_cost_flow(supply: list[int], capacity: list[int], cost: np.ndarray) -> n
     Successive shortest paths: as long as supply is left, send as much as fits along the
     cheapest path, which may take back units sent earlier. Capacities must suffice.
     """
-    left, room = np.array(supply, dtype=np.int64), np.array(capacity, dtype=np.int64)
-    flow = np.zeros(cost.shape, np.int64)
-    while left.any():
-        reach = np.where(left > 0, 0.0, np.inf)
-        back = np.full(len(left), -1)
+    n, m = cost.shape
+    nodes, start, end = n + m + 2, n + m, n + m + 1
+    room, price = np.zeros((nodes, nodes), np.int64), np.zeros((nodes, nodes))
+    room[start, :n], room[n : n + m, end] = supply, capacity
+    room[:n, n : n + m] = sum(supply)
+    price[:n, n : n + m], price[n : n + m, :n] = cost, -cost.T
+    while True:
+        reach, before = np.full(nodes, np.inf), np.zeros(nodes, np.int64)
+        reach[start] = 0
         while True:
-            through = reach[:, None] + cost
-            came, price = through.argmin(axis=0), through.min(axis=0)
-            undo = np.where(flow > 0, price - cost, np.inf)
-            better = undo.min(axis=1) < reach - 1e-9
+            through = np.where(room > 0, reach[:, None] + price, np.inf)
+            better = through.min(axis=0) < reach - 1e-9
             if not better.any():
                 break
-            back[better] = undo.argmin(axis=1)[better]
-            reach = np.where(better, undo.min(axis=1), reach)
-        end = int(np.where(room > 0, price, np.inf).argmin())
-        path, at = [], end
-        while True:
-            start = int(came[at])
-            path.append((start, at, 1))
-            if back[start] < 0:
-                break
-            at = int(back[start])
-            path.append((start, at, -1))
-        amount = min(left[start], room[end], *[flow[i, j] for i, j, way in path if way < 0])
-        for i, j, way in path:
-            flow[i, j] += way * amount
-        left[start] -= amount
-        room[end] -= amount
-    return flow
+            before[better] = through.argmin(axis=0)[better]
+            reach[better] = through.min(axis=0)[better]
+        if np.isinf(reach[end]):
+            return room[n : n + m, :n].T
+        path = [end]
+        while path[-1] != start:
+            path.append(int(before[path[-1]]))
+        steps = list(zip(path[1:], path[:-1], strict=True))
+        amount = min(room[step] for step in steps)
+        for i, j in steps:
+            room[i, j] -= amount
+            room[j, i] += amount
 
 
 def text_bytes(text: Column) -> Column:
@@ -136,6 +133,11 @@ def rewrite_shards(spark: SparkSession, docs: DataFrame, old_shard: Column | Non
     return written.unionByName(placed.where(~touched).drop("_old"))
 
 
+def shard_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """:func:`rewrite_shards` as the last step of a corpus build."""
+    return rewrite_shards(spark, docs)
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole ``documents`` table in shards of nearly equal bytes, with each row's
     place (``slot``) in its shard."""
