@@ -8,6 +8,9 @@ endpoint are ignored everywhere.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,15 @@ def _threshold(rows: DataFrame) -> int:
     return skew.split_threshold(rows.count())
 
 
+def _rounds(what: str, limit: int | None) -> Iterator[int]:
+    """1, 2, 3 and so on until the caller stops. An unfinished result would be wrong, so
+    reaching ``limit`` is an error."""
+    for round_no in itertools.count(1):
+        if limit is not None and round_no > limit:
+            raise RuntimeError(f"{what} have not settled after {limit} rounds")
+        yield round_no
+
+
 def pages_of(edges: DataFrame) -> DataFrame:
     """``page``: every title used by a usable link."""
     links = G.usable_links(edges)
@@ -50,7 +62,7 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- components
 
 
-def weakly_connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def weakly_connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``page, component``: the smallest title of each page's undirected component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) shrink
@@ -60,7 +72,7 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int = 200) -> Data
     """
     pairs = undirected_pairs(edges).checkpoint(eager=True)
     threshold = _threshold(pairs)
-    for round_no in range(1, max_rounds + 1):
+    for _ in _rounds("weak components", max_rounds):
         # Large star: link every larger neighbour of u to u's smallest neighbour.
         both = _both_ways(pairs)
         low = both.groupBy("u").agg(F.min("v").alias("m"))
@@ -151,6 +163,9 @@ def _normalised_walk(
         pages = pages.unionByName(teleport.select("page")).distinct()
     pages = pages.checkpoint(eager=True)
     n = pages.count()
+    if n == 0:
+        graph.release()
+        return pages.select("page", F.lit(0.0).alias("rank"))
     if teleport is None:
         restart = pages.select("page", F.lit((1.0 - damping) / n).alias("t"))
     else:
@@ -160,7 +175,7 @@ def _normalised_walk(
     ).checkpoint(eager=True)
     x = base.select("page", F.col("t").alias("x"))
     previous = x
-    for round_no in range(1, max_rounds + 1):
+    for round_no in _rounds("ranks", max_rounds):
         inflow = R.push_along(graph, x, "x").select("page", (F.col("x") * F.lit(damping)).alias("x"))
         # The restart term rides in the same aggregate, so a round is one
         # join and one (partial, then final) sum per page.
@@ -292,7 +307,7 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
 # ------------------------------------------------------------------ cores
 
 
-def k_core(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
+def k_core(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``page, core``: core number of every page with a neighbour.
 
     Distributed h-index iteration (Montresor et al., 2013): each page's
@@ -306,7 +321,7 @@ def k_core(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
     est = nbrs.groupBy(F.col("u").alias("page")).agg(F.count(F.lit(1)).alias("core")).checkpoint(
         eager=True
     )
-    for round_no in range(1, max_rounds + 1):
+    for _ in _rounds("core numbers", max_rounds):
         received = (
             R.push_along(graph, est, "core", weighted=False)
             .groupBy(F.col("page").alias("u"), F.col("core").alias("x"))
@@ -374,9 +389,16 @@ def triangle_count(edges: DataFrame) -> DataFrame:
 # ------------------------------------------------------ strong components
 
 
-def _propagate_min(links: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
+def _links_within(links: DataFrame, pages: DataFrame, threshold: int) -> DataFrame:
+    """``src, dst`` of the links whose ends are both in ``pages``; hub pages are split."""
+    from_them = skew.join_per_key(links, pages.withColumnRenamed("page", "src"), "src", threshold, ["dst"])
+    within = skew.join_per_key(from_them, pages.withColumnRenamed("page", "dst"), "dst", threshold, ["src"])
+    return within.select("src", "dst").checkpoint(eager=True)
+
+
+def _propagate_min(links: DataFrame, labels: DataFrame, max_rounds: int | None) -> DataFrame:
     """``page, c``: least label reaching each page along ``links`` (src -> dst)."""
-    for round_no in range(1, max_rounds + 1):
+    for _ in _rounds("colours", max_rounds):
         pushed = links.join(labels.withColumnRenamed("page", "src"), "src").select(
             F.col("dst").alias("page"), "c"
         )
@@ -395,32 +417,39 @@ def _propagate_min(links: DataFrame, labels: DataFrame, max_rounds: int) -> Data
     return labels
 
 
-def strongly_connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def strongly_connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``page, component, component_size``: component = smallest title of the
     page's strongly connected component.
 
     Colouring (Orzan, 2004): every remaining page takes the least title that
     reaches it; the page whose own title is its colour is a root, and the
     pages of that colour that reach the root backwards form the root's
-    component. Those pages are removed and the rest is coloured again.
+    component. Those pages are removed and the rest is coloured again. Pages without
+    a link in or out are components of their own and are taken off before.
     """
     links = G.distinct_edges(edges).where(F.col("src") != F.col("dst")).checkpoint(eager=True)
+    threshold = _threshold(links)
     left = pages_of(edges).checkpoint(eager=True)
     done = None
     while not left.isEmpty():
-        inside = (
-            links.join(left.withColumnRenamed("page", "src"), "src")
-            .join(left.withColumnRenamed("page", "dst"), "dst")
-            .select("src", "dst")
-            .checkpoint(eager=True)
-        )
+        inside = _links_within(links, left, threshold)
+        for _ in _rounds("trimmed pages", max_rounds):
+            both = inside.select(F.col("src").alias("page")).intersect(inside.select(F.col("dst").alias("page")))
+            both = both.checkpoint(eager=True)
+            single = left.join(both, "page", "left_anti").select("page", F.col("page").alias("component"))
+            if single.isEmpty():
+                break
+            done = (single if done is None else done.unionByName(single)).checkpoint(eager=True)
+            left, inside = both, _links_within(inside, both, threshold)
+        if left.isEmpty():
+            break
         colours = _propagate_min(inside, left.select("page", F.col("page").alias("c")), max_rounds)
         # Backward search from each root, staying inside its colour.
         member = colours.where(F.col("page") == F.col("c")).select("page", "c")
         back = inside.join(colours.withColumnRenamed("page", "src"), "src").join(
             colours.select(F.col("page").alias("dst"), F.col("c").alias("cd")), "dst"
         ).where(F.col("c") == F.col("cd")).select("src", "dst", "c").checkpoint(eager=True)
-        for _ in range(max_rounds):
+        for _ in _rounds("strong components", max_rounds):
             found = (
                 back.join(member.select(F.col("page").alias("dst"), "c"), ["dst", "c"])
                 .select(F.col("src").alias("page"), "c")

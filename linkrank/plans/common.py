@@ -5,27 +5,23 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 log = logging.getLogger("linkrank")
 
 
-def input_fingerprint(spark: SparkSession, df: DataFrame, *params: object) -> str:
-    """A short key for one input snapshot and parameter set.
+def input_fingerprint(df: DataFrame, *params: object) -> str:
+    """A short key for the rows of ``df``, in any order, and a parameter set.
 
-    Built from the names, sizes and modification times of the files behind
-    ``df``, so a rewritten table (new files) gets a new key and a rerun on the
-    same files finds the checkpoints of an earlier, stopped run.
+    One aggregate over the data itself: a rerun on the same rows finds the checkpoints
+    of an earlier, stopped run, and changed rows never do, even under the same file names.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha1()
-    for name in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        digest.update(f"{name}|{status.getLen()}|{status.getModificationTime()}\n".encode())
-    digest.update(repr(params).encode())
-    return digest.hexdigest()[:16]
+    hashed = F.xxhash64(*df.columns)
+    again = F.xxhash64(F.lit(1), *df.columns)
+    total = lambda h: F.sum(h.cast("decimal(20,0)")).cast("string")
+    rows = df.agg(F.count(F.lit(1)), total(hashed), total(again)).first()
+    return hashlib.sha1(repr((tuple(rows), params)).encode()).hexdigest()[:16]
 
 
 def report(job: str, **figures: object) -> None:

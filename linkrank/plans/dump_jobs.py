@@ -18,7 +18,7 @@ from linkrank.operators import ranking as R
 from linkrank.operators.sampling import first_rows
 from linkrank.plans.common import input_fingerprint, report
 from linkrank.plans.rank_jobs import pagerank_sql
-from linkrank.session import job_dir, run_dir
+from linkrank.session import dataset_dir, job_dir, run_dir
 from linkrank.sources.files import read_edges, read_table, write_edges, write_lines
 
 LINES = "dump_lines"
@@ -59,7 +59,7 @@ def dump_top_page(spark: SparkSession, dump_path: str, edges_path: str) -> DataF
     table (ten duplicate-counting rounds) and return the winner."""
     extract_dump(spark, dump_path, edges_path)
     edges = read_edges(spark, edges_path)
-    key = input_fingerprint(spark, edges, "pagerank", R.DEFAULT_ROUNDS, R.DEFAULT_DAMPING)
+    key = input_fingerprint(edges, "pagerank", R.DEFAULT_ROUNDS, R.DEFAULT_DAMPING)
     ranks = R.pagerank(edges, state_dir=job_dir(spark, "pagerank", key))
     best = R.best_page(ranks)
     row = best.first()
@@ -70,7 +70,7 @@ def dump_top_page(spark: SparkSession, dump_path: str, edges_path: str) -> DataF
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges of every line of ``dump_lines``, stored under the shared folder."""
     return extract_to_table(
-        dump_lines(spark, tables_dir), job_dir(spark, "extract_links", "edges")
+        dump_lines(spark, tables_dir), dataset_dir(spark, tables_dir, "extract_links", "edges")
     )
 
 
@@ -79,7 +79,7 @@ def extract_links_with_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     whole, so a rerun after a stop leaves one copy."""
     return extract_to_table(
         dump_lines(spark, tables_dir),
-        job_dir(spark, "extract_links_with_lines", "edges"),
+        dataset_dir(spark, tables_dir, "extract_links_with_lines", "edges"),
         keep=("line_id",),
     )
 
@@ -91,7 +91,7 @@ def parse_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def triples_to_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link edges of already split triples, stored as Parquet and read back."""
     triples = read_table(spark, tables_dir, TRIPLES)
-    path = job_dir(spark, "triples_to_edges", "edges")
+    path = dataset_dir(spark, tables_dir, "triples_to_edges", "edges")
     write_edges(X.triples_to_edges(triples), path)
     return spark.read.parquet(path)
 
@@ -99,7 +99,7 @@ def triples_to_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dump_to_top_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end over ``dump_lines``: extract, store, rank from the stored table."""
     edges = extract_links(spark, tables_dir)
-    key = input_fingerprint(spark, edges, "pagerank", R.DEFAULT_ROUNDS, R.DEFAULT_DAMPING)
+    key = input_fingerprint(edges, "pagerank", R.DEFAULT_ROUNDS, R.DEFAULT_DAMPING)
     return R.best_page(R.pagerank(edges, state_dir=job_dir(spark, "pagerank", key)))
 
 
@@ -119,7 +119,7 @@ def write_dump(lines: DataFrame, path: str, compression: str | None = None) -> N
 def head_sample(spark: SparkSession, tables_dir: str, n: int = 1_000_000) -> DataFrame:
     """The first ``n`` lines of the dump, also written as a smaller text dump."""
     sample = head_lines(dump_lines(spark, tables_dir), n)
-    path = job_dir(spark, "head_sample", "dump")
+    path = dataset_dir(spark, tables_dir, "head_sample", "dump")
     write_dump(sample, path)
     report("head_sample", dump=path)
     return sample
@@ -158,7 +158,7 @@ def quarantine_lost_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept link lines whose target title is ``''``, written apart from the edges."""
     lines = dump_lines(spark, tables_dir)
     lost = X.extract_links(lines, keep=("line_id", "value")).where(F.col("dst") == "")
-    path = job_dir(spark, "quarantine_lost_targets", "lines")
+    path = dataset_dir(spark, tables_dir, "quarantine_lost_targets", "lines")
     lost.select("line_id", "value", "src").write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     report("quarantine_lost_targets", quarantined=stored.count(), quarantine=path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import graph as G
 from linkrank.operators import ranking as R
 from linkrank.plans.common import report
-from linkrank.session import job_dir
+from linkrank.session import dataset_dir
 from linkrank.sources.files import check_edge_schema, read_table, write_edges
 
 EDGES = "wiki_links"
@@ -30,7 +30,7 @@ def clean_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable links of the edge table; rows with a missing endpoint are written
     unchanged to a quarantine table, and both counts are reported."""
     edges = edges_of(spark, tables_dir)
-    quarantine = job_dir(spark, "clean_edges", "quarantine")
+    quarantine = dataset_dir(spark, tables_dir, "clean_edges", "quarantine")
     write_edges(G.null_endpoint_links(edges), quarantine)
     kept = G.usable_links(edges)
     report(
@@ -88,7 +88,7 @@ def reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted edge table, stored as Parquet (replacing earlier output) and read back."""
-    path = job_dir(spark, "link_multiplicity", "weighted_edges")
+    path = dataset_dir(spark, tables_dir, "link_multiplicity", "weighted_edges")
     G.link_multiplicity(edges_of(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.times import utc_day
 from linkrank.operators import graph as G
 from linkrank.operators.similarity import similar_sources
 from linkrank.plans import dump_jobs
 from linkrank.plans.common import report
 from linkrank.plans.edge_jobs import edges_of
 from linkrank.plans.feed_jobs import valid_changes
-from linkrank.session import job_dir
+from linkrank.session import dataset_dir
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
@@ -77,8 +78,10 @@ def sample_lines(
     """Each dump line kept independently with probability ``fraction``; the
     sample is also written as a text dump in line_id order."""
     lines = dump_jobs.dump_lines(spark, tables_dir)
-    sample = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
-    path = job_dir(spark, "sample_lines", "dump")
+    # By a hash of the line's id, so that the way the input is split changes nothing.
+    draw = F.pmod(F.xxhash64("line_id", F.lit(seed)), F.lit(1_000_000))
+    sample = lines.where(draw < F.lit(fraction * 1_000_000))
+    path = dataset_dir(spark, tables_dir, "sample_lines", "dump")
     dump_jobs.write_dump(sample, path)
     stored_order = spark.read.text(path, lineSep="\n")
     report("sample_lines", lines=stored_order.count(), dump=path)
@@ -88,7 +91,7 @@ def sample_lines(
 def approx_daily_edited_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct edited source pages per UTC day of valid edits."""
     valid = valid_changes(spark, tables_dir)
-    return valid.groupBy(F.to_date("changed_at").alias("day")).agg(
+    return valid.groupBy(utc_day("changed_at").alias("day")).agg(
         F.approx_count_distinct("src", DISTINCT_RSD).alias("est_pages")
     )
 

@@ -15,18 +15,18 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkrank.functions.times import utc_day
 from linkrank.operators import graph as G
 from linkrank.operators import ranking as R
 from linkrank.plans.common import input_fingerprint, report
 from linkrank.plans.edge_jobs import edges_of
-from linkrank.session import job_dir
+from linkrank.session import dataset_dir, job_dir
 from linkrank.sources.files import write_edges
 from linkrank.streaming import changes as C
 
 FEED = "link_changes"
-# A gap of exactly thirty minutes continues a session, so sessions split only
-# above it: one microsecond more than thirty minutes, the timestamp resolution.
-SESSION_GAP = "1800000001 microseconds"
+# Windows that touch are one session, so a gap of exactly thirty minutes continues it.
+SESSION_GAP = "30 minutes"
 
 
 def feed_path(tables_dir: str) -> str:
@@ -34,7 +34,12 @@ def feed_path(tables_dir: str) -> str:
 
 
 def _stage(spark: SparkSession, tables_dir: str, stage: str) -> str:
-    key = hashlib.sha1(feed_path(tables_dir).encode()).hexdigest()[:16]
+    path = feed_path(tables_dir)
+    # A feed is a folder that gains files. One that is a single file can only be replaced,
+    # which starts it anew, so the file's size and time belong to its name.
+    file = spark.read.format("binaryFile").option("pathGlobFilter", posixpath.basename(path)).load(path)
+    state = file.select("length", F.col("modificationTime").cast("string")).first()
+    key = hashlib.sha1(repr((path, *(state or ()))).encode()).hexdigest()[:16]
     return job_dir(spark, "feed", key, stage)
 
 
@@ -101,7 +106,7 @@ def merge_link_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current links after the feed, stored as the merged edge table (replaced
     as a whole, so a rerun on the same feed leaves the same table)."""
     merged = merged_links(edges_of(spark, tables_dir), link_state(spark, tables_dir))
-    path = job_dir(spark, "merge_link_changes", "edges")
+    path = dataset_dir(spark, tables_dir, "merge_link_changes", "edges")
     write_edges(merged, path)
     return spark.read.parquet(path)
 
@@ -109,7 +114,7 @@ def merge_link_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranks_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct-link ranking of the merged edge table."""
     merged = merge_link_changes(spark, tables_dir)
-    key = input_fingerprint(spark, merged, "pagerank_distinct", R.DEFAULT_ROUNDS, R.DEFAULT_DAMPING)
+    key = input_fingerprint(merged, "pagerank_distinct", R.DEFAULT_ROUNDS, R.DEFAULT_DAMPING)
     return R.pagerank(merged, distinct=True, state_dir=job_dir(spark, "ranks_after_changes", key))
 
 
@@ -148,7 +153,7 @@ def daily_top_targets(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     top k per day inside each task before the shuffle.
     """
     adds = valid_changes(spark, tables_dir).where(F.col("action") == "add")
-    counts = adds.groupBy(F.to_date("changed_at").alias("day"), F.col("dst").alias("page")).agg(
+    counts = adds.groupBy(utc_day("changed_at").alias("day"), F.col("dst").alias("page")).agg(
         F.count(F.lit(1)).alias("n_adds")
     )
     order = Window.partitionBy("day").orderBy(F.desc("n_adds"), F.asc("page"))

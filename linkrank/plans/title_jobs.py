@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.titles import has_percent_escape, percent_decode
-from linkrank.operators import graph as G
 from linkrank.plans.edge_jobs import edges_of
 
 
 def distinct_titles(edges: DataFrame) -> DataFrame:
     """``title``: every distinct title used as a source or a target."""
-    links = G.usable_links(edges)
-    return links.select(F.explode(F.array("src", "dst")).alias("title")).distinct()
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("title"))
+    return ends.where(F.col("title").isNotNull()).distinct()
 
 
 def case_variant_titles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkrank.session import shared_dir
+
 EDGE_SCHEMA = T.StructType(
     [T.StructField("src", T.StringType()), T.StructField("dst", T.StringType())]
 )
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One Parquet table ``name`` of a tables folder."""
+    """One Parquet table ``name`` of a tables folder. Every job starts here, so this also
+    makes sure that the session has a folder for checkpoints."""
+    shared_dir(spark)
     return spark.read.parquet(posixpath.join(tables_dir, f"{name}.parquet"))
 
 

@@ -24,7 +24,7 @@ def test_round_shuffles_ranks_not_links(spark, sf001):
                 join_at = max(i for i, line in enumerate(scan_side) if "SortMergeJoin" in line)
                 between = scan_side[join_at + 1:]
                 cached_branch = [line for line in between if "Exchange" in line]
-                assert len(cached_branch) <= 1  # only the rank side is shuffled
+                assert not cached_branch
             finally:
                 graph.release()
     finally:
