@@ -199,6 +199,27 @@ def _normalised_walk(
     return x.select("page", (F.col("x") / F.lit(total)).alias("rank"))
 
 
+def pagerank_of_all_pages(
+    edges: DataFrame, rounds: int = R.DEFAULT_ROUNDS, damping: float = R.DEFAULT_DAMPING
+) -> DataFrame:
+    """``page, rank``: unnormalised PageRank in which every page keeps its base rank.
+
+    The ranking of :func:`linkrank.operators.ranking.pagerank` drops pages that receive
+    nothing; here they hold ``1 - damping`` and pass it on. Repeated links weigh.
+    """
+    graph = R.prepare_graph(edges)
+    pages = pages_of(edges).checkpoint(eager=True)
+    ranks = pages.select("page", F.lit(1.0).alias("rank"))
+    for round_no in range(1, rounds + 1):
+        inflow = R.push_along(graph, ranks, "rank").select("page", (F.col("rank") * F.lit(damping)).alias("rank"))
+        held = pages.select("page", F.lit(1.0 - damping).alias("rank"))
+        ranks = held.unionByName(inflow).groupBy("page").agg(F.sum("rank").alias("rank"))
+        if round_no % 5 == 0 or round_no == rounds:
+            ranks = ranks.checkpoint(eager=True)
+    graph.release()
+    return ranks
+
+
 def pagerank_normalized(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, max_rounds: int = 500
 ) -> DataFrame:

@@ -86,6 +86,18 @@ def reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.reciprocal_links(edges_of(spark, tables_dir))
 
 
+def edge_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edge table rewritten as distinct links with ``n_links`` and the source's
+    ``out_degree``: what a ranking iterates on. The files are cut by ranges of sources, so
+    a source's links lie together and a source with very many spans several files."""
+    links = G.link_multiplicity(edges_of(spark, tables_dir)).select("src", "dst", "n_links")
+    degrees = links.groupBy("src").agg(F.sum("n_links").alias("out_degree"))
+    path = dataset_dir(spark, tables_dir, "edge_table_compaction", "links")
+    laid_out = links.join(degrees, "src").repartitionByRange("src", "dst").sortWithinPartitions("src", "dst")
+    laid_out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def link_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted edge table, stored as Parquet (replacing earlier output) and read back."""
     path = dataset_dir(spark, tables_dir, "link_multiplicity", "weighted_edges")
