@@ -3,7 +3,8 @@
 The streaming stages (dedup, validation, late quarantine, hourly counts, link
 state) keep their checkpoints and tables under
 ``<spark.checkpoint.dir>/linkrank/feed/<feed key>/``, keyed by the feed's
-location, so a later run over the same feed continues the same streams.
+location, so a later run over the same feed continues the same streams. Every
+stage first brings the table of deduplicated edits up to date and reads from it.
 Reports over valid edits are batch aggregates of the validated edit table.
 """
 
@@ -51,11 +52,17 @@ def dedup_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _edits(spark: SparkSession, tables_dir: str) -> str:
+    """Path of the deduplicated edits, with all that has arrived."""
+    dedup_changes(spark, tables_dir)
+    return posixpath.join(_stage(spark, tables_dir, "dedup"), "table")
+
+
 def _validated(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     root = _stage(spark, tables_dir, "valid")
     return C.validate_stream(
         spark,
-        feed_path(tables_dir),
+        _edits(spark, tables_dir),
         posixpath.join(root, "table"),
         posixpath.join(root, "quarantine"),
         posixpath.join(root, "checkpoint"),
@@ -74,7 +81,7 @@ def late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edits delivered an hour or more after they happened, as a quarantine table."""
     root = _stage(spark, tables_dir, "late")
     return C.late_stream(
-        spark, feed_path(tables_dir), posixpath.join(root, "table"), posixpath.join(root, "checkpoint")
+        spark, _edits(spark, tables_dir), posixpath.join(root, "table"), posixpath.join(root, "checkpoint")
     )
 
 
@@ -83,7 +90,7 @@ def changes_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     late_changes(spark, tables_dir)
     root = _stage(spark, tables_dir, "hourly")
     return C.hourly_stream(
-        spark, feed_path(tables_dir), posixpath.join(root, "table"), posixpath.join(root, "checkpoint")
+        spark, _edits(spark, tables_dir), posixpath.join(root, "table"), posixpath.join(root, "checkpoint")
     )
 
 
@@ -91,7 +98,7 @@ def link_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per touched link: present or removed after its deciding edit."""
     root = _stage(spark, tables_dir, "link_state")
     return C.link_state_stream(
-        spark, feed_path(tables_dir), posixpath.join(root, "table"), posixpath.join(root, "checkpoint")
+        spark, _edits(spark, tables_dir), posixpath.join(root, "table"), posixpath.join(root, "checkpoint")
     )
 
 

@@ -7,16 +7,22 @@ it processes what has arrived, keeps its state (deduplication, per-link state,
 open windows) in a checkpoint folder, and on the next run continues exactly
 where it stopped, so edits are neither repeated nor lost across restarts.
 
+The feed itself is read once, by deduplication; the other stages stream from the
+table of edits that it writes. State lies in RocksDB, on the executors' disks, so the
+ids seen so far need not fit in their memory.
+
 Stages:
   dedup      one row per change_id; redeliveries days later are still dropped
-             (the seen-id state is kept without expiry, in the state store)
+             (the seen-id state is kept without expiry)
   validate   action trimmed of spaces and lower-cased; 'add' and 'remove'
              pass, anything else is written once to a quarantine table
   late       edits delivered an hour or more after they happened
   hourly     add/remove counts per UTC hour of on-time edits, each window
              written once the watermark has passed it
   link state per (src, dst) the deciding edit (latest changed_at, then the
-             greatest change_id), merged into a versioned state table
+             greatest change_id): every micro-batch adds one row per link it
+             touches, and these rows are merged when read, and stored merged
+             from time to time
 """
 
 from __future__ import annotations
@@ -40,6 +46,10 @@ CHANGE_SCHEMA = T.StructType(
 COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
 VALID_ACTIONS = ("add", "remove")
 LATE_AFTER = "INTERVAL 1 HOUR"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Link updates of more micro-batches than this are merged into one stored table.
+MERGE_AFTER_BATCHES = 32
 
 
 # --------------------------------------------------------------------- source
@@ -62,6 +72,14 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = 64) -> Data
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def read_edits(spark: SparkSession, edits_path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The deduplicated edits that :func:`dedup_stream` stores, as a stream."""
+    reader = spark.readStream.schema(CHANGE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(edits_path)
+
+
 # ----------------------------------------------------------------- transforms
 
 
@@ -96,13 +114,18 @@ def delay_seconds():
 # -------------------------------------------------------------------- running
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
 def _append_table(stream: DataFrame, out: str, checkpoint: str) -> None:
-    _run(stream.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -129,7 +152,7 @@ def dedup_stream(spark: SparkSession, feed_path: str, out: str, checkpoint: str)
 
 
 def validate_stream(
-    spark: SparkSession, feed_path: str, out: str, quarantine: str, checkpoint: str
+    spark: SparkSession, edits_path: str, out: str, quarantine: str, checkpoint: str
 ) -> tuple[DataFrame, DataFrame]:
     """Run validation: valid edits (normalised) to ``out``, the others unchanged
     to ``quarantine``. Each micro-batch overwrites its own folders, so a batch
@@ -143,7 +166,7 @@ def validate_stream(
         batch.where(~is_valid()).write.mode("overwrite").parquet(_batch_dir(quarantine, batch_id))
         batch.unpersist()
 
-    _run(dedup(read_feed(spark, feed_path)).writeStream.foreachBatch(write), checkpoint)
+    _run(spark, read_edits(spark, edits_path, 512).writeStream.foreachBatch(write), checkpoint)
     return (
         _read_batches(spark, out, CHANGE_SCHEMA),
         _read_batches(spark, quarantine, CHANGE_SCHEMA),
@@ -160,9 +183,9 @@ LATE_SCHEMA = T.StructType(
 )
 
 
-def late_stream(spark: SparkSession, feed_path: str, out: str, checkpoint: str) -> DataFrame:
+def late_stream(spark: SparkSession, edits_path: str, out: str, checkpoint: str) -> DataFrame:
     """Write deduplicated edits delivered an hour or more late to ``out``."""
-    late = dedup(read_feed(spark, feed_path)).where(is_late())
+    late = read_edits(spark, edits_path, 512).where(is_late())
     _append_table(late.select("change_id", "changed_at", "received_at", delay_seconds()), out, checkpoint)
     return spark.read.schema(LATE_SCHEMA).parquet(out)
 
@@ -176,15 +199,17 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
-def hourly_stream(spark: SparkSession, feed_path: str, out: str, checkpoint: str) -> DataFrame:
+def hourly_stream(spark: SparkSession, edits_path: str, out: str, checkpoint: str) -> DataFrame:
     """Add/remove counts per UTC hour of on-time valid edits.
 
     Late edits never enter, so on-time edits are never behind the one-hour
-    watermark (the feed arrives in received_at order). Closed windows are
+    watermark (the feed arrives in received_at order). A stored file of edits spans
+    its whole micro-batch, so all new files are taken together: between two of them the
+    watermark would pass edits still to come. Closed windows are
     appended to ``out`` once; the returned table adds the windows still open
     at the end of the available data, read from the query's state.
     """
-    edits = normalise(dedup(read_feed(spark, feed_path)).where(is_valid() & ~is_late()))
+    edits = normalise(read_edits(spark, edits_path).where(is_valid() & ~is_late()))
     hourly = (
         edits.withWatermark("changed_at", "1 hour")
         .groupBy(F.window("changed_at", "1 hour"))
@@ -215,81 +240,77 @@ def _open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     return spark.createDataFrame([], HOURLY_SCHEMA)
 
 
-LINK_STATE_SCHEMA = T.StructType(
+LINK_UPDATE_SCHEMA = T.StructType(
     [
         T.StructField("src", T.StringType()),
         T.StructField("dst", T.StringType()),
-        T.StructField("present", T.BooleanType()),
-        T.StructField("last_changed_at", T.TimestampType()),
-        T.StructField("last_change_id", T.LongType()),
+        T.StructField("changed_at", T.TimestampType()),
+        T.StructField("change_id", T.LongType()),
+        T.StructField("action", T.StringType()),
         T.StructField("n_edits", T.LongType()),
     ]
 )
 
 
-def _version_path(root: str, version: int) -> str:
-    return posixpath.join(root, f"version={version:09d}")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
+def _finished(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers of the completely written folders ``<prefix>=<number>`` below ``root``."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    done = jvm.org.apache.hadoop.fs.Path(posixpath.join(root, f"{prefix}=*", "_SUCCESS"))
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(int(f.getPath().getParent().getName().split("=", 1)[1]) for f in found or [])
 
 
-def _latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """Highest fully written state version (optionally below a batch id)."""
-    if not _exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = None
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not name.startswith("version="):
-            continue
-        v = int(name.split("=", 1)[1])
-        if below is not None and v >= below:
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            best = v if best is None else max(best, v)
-    return best
-
-
-def link_state_stream(spark: SparkSession, feed_path: str, state_root: str, checkpoint: str) -> DataFrame:
-    """Maintain the per-link state table from the valid, deduplicated edits.
-
-    The streaming aggregation keeps, per (src, dst), the maximum of
-    (changed_at, change_id, action) and the edit count; each micro-batch's
-    updated links are merged into the previous table version to form a new
-    one. A replayed batch rebuilds its version from the one before it.
-    """
-    edits = normalise(dedup(read_feed(spark, feed_path)).where(is_valid()))
-    per_link = edits.groupBy("src", "dst").agg(
+def _merge_updates(updates: DataFrame) -> DataFrame:
+    """One update per link: the deciding edit of all of them and the sum of their edits."""
+    merged = updates.groupBy("src", "dst").agg(
         F.max(F.struct("changed_at", "change_id", "action")).alias("last"),
-        F.count(F.lit(1)).alias("n_edits"),
+        F.sum("n_edits").alias("n_edits"),
     )
+    return merged.select("src", "dst", "last.*", "n_edits")
+
+
+def link_state_stream(
+    spark: SparkSession,
+    edits_path: str,
+    state_root: str,
+    checkpoint: str,
+    merge_after: int = MERGE_AFTER_BATCHES,
+) -> DataFrame:
+    """Maintain the per-link state from the valid edits.
+
+    Each micro-batch writes one update per link it touches to its own folder, which a
+    replay overwrites. The state is all updates merged. Once more than ``merge_after``
+    folders have come since the last merged table, a new one is stored, named for the last
+    batch it holds; later runs read that table and the folders after it.
+    """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(
-            "src",
-            "dst",
-            (F.col("last.action") == "add").alias("present"),
-            F.col("last.changed_at").alias("last_changed_at"),
-            F.col("last.change_id").alias("last_change_id"),
-            "n_edits",
-        )
-        previous = _latest_version(spark, state_root, below=batch_id)
-        if previous is not None:
-            before = spark.read.schema(LINK_STATE_SCHEMA).parquet(_version_path(state_root, previous))
-            updates = before.join(updates.select("src", "dst"), ["src", "dst"], "left_anti").unionByName(
-                updates
-            )
-        updates.write.mode("overwrite").parquet(_version_path(state_root, batch_id))
-
-    _run(per_link.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    latest = _latest_version(spark, state_root)
-    if latest is None:
-        return spark.createDataFrame([], LINK_STATE_SCHEMA)
-    return spark.read.schema(LINK_STATE_SCHEMA).parquet(_version_path(state_root, latest))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        updates = batch.select("src", "dst", "changed_at", "change_id", "action", F.lit(1).alias("n_edits"))
+        _merge_updates(updates).write.mode("overwrite").parquet(_batch_dir(state_root, batch_id))
+
+    edits = normalise(read_edits(spark, edits_path, 512).where(is_valid()))
+    _run(spark, edits.writeStream.foreachBatch(write), checkpoint)
+
+    merged_up_to = max(_finished(spark, state_root, "merged"), default=-1)
+    batches = [b for b in _finished(spark, state_root, "batch") if b > merged_up_to]
+    paths = [_batch_dir(state_root, b) for b in batches]
+    if merged_up_to >= 0:
+        paths.append(posixpath.join(state_root, f"merged={merged_up_to:09d}"))
+    updates = (
+        spark.read.schema(LINK_UPDATE_SCHEMA).parquet(*paths)
+        if paths
+        else spark.createDataFrame([], LINK_UPDATE_SCHEMA)
+    )
+    state = _merge_updates(updates)
+    if len(batches) > merge_after:
+        path = posixpath.join(state_root, f"merged={batches[-1]:09d}")
+        state.write.mode("overwrite").parquet(path)
+        state = spark.read.schema(LINK_UPDATE_SCHEMA).parquet(path)
+    return state.select(
+        "src",
+        "dst",
+        (F.col("action") == "add").alias("present"),
+        F.col("changed_at").alias("last_changed_at"),
+        F.col("change_id").alias("last_change_id"),
+        "n_edits",
+    )

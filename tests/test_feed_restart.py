@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from linkrank.streaming import changes as C
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -23,25 +21,32 @@ def write_part(spark, folder, name, rows):
     shutil.copy(files[0].replace("file:", ""), f"{folder}/feed/{name}.parquet")
 
 
-def test_dedup_and_state_resume(spark, tmp_path):
+def test_every_stage_resumes(spark, tmp_path):
     folder = str(tmp_path)
     (tmp_path / "feed").mkdir()
-    first = [edit(1, 0, "add"), edit(2, 5, " Remove "), edit(3, 10, "move"), edit(4, 20, None)]
-    write_part(spark, folder, "part1", first)
-    feed = f"{folder}/feed"
-    out, ck = f"{folder}/dedup", f"{folder}/dedup_ck"
-    state, state_ck = f"{folder}/state", f"{folder}/state_ck"
-    assert C.dedup_stream(spark, feed, out, ck).count() == 4
-    rows = C.link_state_stream(spark, feed, state, state_ck).collect()
-    assert [(r.present, r.last_change_id, r.n_edits) for r in rows] == [(False, 2, 2)]
-    # Second arrival: a redelivery of edit 2 days later, and a later add.
-    second = [edit(2, 5, " Remove "), edit(5, 30, "ADD", delay_minutes=3 * 24 * 60)]
-    write_part(spark, folder, "part2", second)
-    deduped = C.dedup_stream(spark, feed, out, ck)
-    assert sorted(r.change_id for r in deduped.collect()) == [1, 2, 3, 4, 5]
-    rows = C.link_state_stream(spark, feed, state, state_ck).collect()
-    assert [(r.present, r.last_change_id, r.n_edits) for r in rows] == [(True, 5, 3)]
-    # A rerun with nothing new changes nothing.
-    assert C.dedup_stream(spark, feed, out, ck).count() == 5
-    late = C.late_stream(spark, feed, f"{folder}/late", f"{folder}/late_ck")
-    assert late.select("change_id", F.round("delay_seconds", 3)).collect()[0][0] == 5
+    edits = f"{folder}/edits"
+
+    def run():
+        """Each stage once, over what has arrived."""
+        deduped = C.dedup_stream(spark, f"{folder}/feed", edits, f"{folder}/edits_ck")
+        valid, refused = C.validate_stream(spark, edits, f"{folder}/valid", f"{folder}/refused", f"{folder}/valid_ck")
+        late = C.late_stream(spark, edits, f"{folder}/late", f"{folder}/late_ck")
+        hourly = C.hourly_stream(spark, edits, f"{folder}/hourly", f"{folder}/hourly_ck")
+        state = C.link_state_stream(spark, edits, f"{folder}/state", f"{folder}/state_ck", merge_after=1)
+        ids = [sorted(r.change_id for r in table.collect()) for table in (deduped, valid, refused, late)]
+        hours = sorted((r.window_start.hour, r.n_add, r.n_remove) for r in hourly.collect())
+        return *ids, hours, [(r.present, r.last_change_id, r.n_edits) for r in state.collect()]
+
+    write_part(spark, folder, "part1", [edit(1, 0, "add"), edit(2, 5, " Remove "), edit(3, 10, "move"), edit(4, 20, None)])
+    assert run() == ([1, 2, 3, 4], [1, 2], [3, 4], [], [(12, 1, 1)], [(False, 2, 2)])
+    # A redelivery of edit 2, an add that comes three days late, and one in a later hour.
+    write_part(
+        spark, folder, "part2",
+        [edit(2, 5, " Remove "), edit(5, 30, "ADD", delay_minutes=3 * 24 * 60), edit(6, 300, "add")],
+    )
+    second = ([1, 2, 3, 4, 5, 6], [1, 2, 5, 6], [3, 4], [5], [(12, 1, 1), (17, 1, 0)], [(True, 6, 4)])
+    assert run() == second
+    # A run with nothing new changes nothing.
+    assert run() == second
+    write_part(spark, folder, "part3", [edit(7, 310, "remove")])
+    assert run()[-1] == [(False, 7, 5)]
