@@ -380,30 +380,30 @@ def k_core(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
 # -------------------------------------------------------------- triangles
 
 
-def triangle_count(edges: DataFrame) -> DataFrame:
+def triangle_count(edges: DataFrame, split_rows: int | None = None) -> DataFrame:
     """``page, triangles``: triangles through each page of the undirected graph.
 
     Each pair is oriented from the endpoint of lower degree to the higher one
-    (ties by title). Every page then has O(sqrt(m)) out-neighbours, so the
-    paths u->v->w enumerated by one join stay within O(m^1.5) rows in total,
-    and each triangle is found exactly once, closed by a join with the pairs.
+    (ties by title), which leaves every page O(sqrt(m)) out-neighbours. A triangle
+    is found once, at its lowest corner: two out-neighbours that are linked. The
+    join therefore never gathers a hub's neighbours, and yields O(m^1.5) rows at most.
     """
-    pairs = undirected_pairs(edges)
-    nbrs = _both_ways(pairs)
-    deg = nbrs.groupBy(F.col("u").alias("p")).agg(F.count(F.lit(1)).alias("d"))
-    da = deg.select(F.col("p").alias("a"), F.col("d").alias("da"))
-    db = deg.select(F.col("p").alias("b"), F.col("d").alias("db"))
-    ranked = pairs.join(da, "a").join(db, "b")
-    a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
+    pairs = undirected_pairs(edges).checkpoint(eager=True)
+    threshold = skew.split_threshold(pairs.count(), split_rows)
+    degrees = _both_ways(pairs).groupBy("u").agg(F.count(F.lit(1)).alias("d"))
+    ranked = pairs
+    for end, other in (("a", "b"), ("b", "a")):
+        of_end = degrees.select(F.col("u").alias(end), F.col("d").alias(f"d{end}"))
+        ranked = skew.join_per_key(ranked, of_end, end, threshold, [other], counted=pairs)
+    a_first = F.struct("da", "a") < F.struct("db", "b")
     oriented = ranked.select(
-        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("x"),
-        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("y"),
+        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("low"),
+        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("high"),
     ).checkpoint(eager=True)
-    first = oriented.select(F.col("x").alias("u"), F.col("y").alias("v"))
-    second = oriented.select(F.col("x").alias("v"), F.col("y").alias("w"))
-    closing = oriented.select(F.col("x").alias("u"), F.col("y").alias("w"))
-    tri = first.join(second, "v").join(closing, ["u", "w"])
-    corners = tri.select(F.explode(F.array("u", "v", "w")).alias("page"))
+    first = oriented.withColumnRenamed("high", "a")
+    second = oriented.withColumnRenamed("high", "b")
+    triangles = first.join(second, "low").where(F.col("a") < F.col("b")).join(pairs, ["a", "b"])
+    corners = triangles.select(F.explode(F.array("low", "a", "b")).alias("page"))
     return corners.groupBy("page").agg(F.count(F.lit(1)).alias("triangles"))
 
 

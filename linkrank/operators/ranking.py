@@ -127,8 +127,7 @@ def initial_ranks_of(sources: DataFrame) -> DataFrame:
 
 def rank_round(graph: RankGraph, ranks: DataFrame, damping: float = DEFAULT_DAMPING) -> DataFrame:
     """One round: send rank along the weighted links, sum per target, damp."""
-    contributions = push_along(graph, ranks, "rank").withColumnRenamed("rank", "contribution")
-    return apply_damping(sum_contributions(contributions), damping)
+    return apply_damping(sum_contributions(edge_contributions(graph, ranks)), damping)
 
 
 def push_along(graph: RankGraph, values: DataFrame, col: str, weighted: bool = True) -> DataFrame:
@@ -230,59 +229,40 @@ def best_page(ranks: DataFrame) -> DataFrame:
     )
 
 
-def edges_with_degree(
+def lay_out_rows(
     edges: DataFrame, split_rows: int | None = None, partitions: int | None = None
-) -> DataFrame:
-    """``src, dst, out_degree``: each usable link row with its source's degree.
+) -> RankGraph:
+    """Each usable link row with its source's degree, laid out for repeated rounds.
 
-    Rows are laid out by source (hot sources cut into pieces) and kept in
-    memory and on disk for reuse across rounds. Repeated rows stay repeated.
+    As :func:`prepare_graph`, but repeated rows stay repeated and ``links`` also has
+    ``out_degree``. The rows are kept in memory and on disk.
     """
-    spark = edges.sparkSession
-    n_out = partitions or shuffle_partitions(spark)
+    n_out = partitions or shuffle_partitions(edges.sparkSession)
     links = G.usable_links(edges).select("src", "dst")
-    degrees = G.out_degrees(links).persist(StorageLevel.MEMORY_AND_DISK)
+    degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).persist(StorageLevel.MEMORY_AND_DISK)
     total = degrees.agg(F.sum("out_degree")).first()[0] or 0
     hot = skew.hot_table(degrees, "src", "out_degree", skew.split_threshold(total, split_rows))
-    # Any piece number is correct here, since the degree row is copied to
-    # every piece; a row-level id spreads even one repeated pair evenly.
-    salted = skew.salt(
-        links.withColumn("row_id", F.monotonically_increasing_id()), "src", hot, ["dst", "row_id"]
-    )
-    return (
-        salted.join(skew.replicate(degrees, "src", hot), ["src", "part"])
-        .repartition(n_out, "src", "part")
-        .sortWithinPartitions("src", "part")
-        .select("src", "dst", "out_degree")
+    if hot is None:
+        keys, joined = ["src"], links.join(degrees, "src")
+    else:
+        # Any piece number is correct here, since the degree row is copied to
+        # every piece; a row-level id spreads even one repeated pair evenly.
+        rows = links.withColumn("row_id", F.monotonically_increasing_id())
+        keys = ["src", "part"]
+        joined = skew.salt(rows, "src", hot, ["dst", "row_id"]).join(skew.replicate(degrees, "src", hot), keys)
+    kept = (
+        joined.select(*keys, "dst", "out_degree")
+        .repartition(n_out, *keys)
+        .sortWithinPartitions(*keys)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    weighted = kept.withColumn("weight", F.lit(1.0) / F.col("out_degree"))
+    return RankGraph(links=weighted, degrees=degrees, hot=hot, n_pairs=total)
 
 
-def edge_contributions(joined: DataFrame) -> DataFrame:
-    """``page, contribution``: rank / out_degree sent along each link row
-    (input: ``dst, out_degree, rank``)."""
-    return joined.select(
-        F.col("dst").alias("page"), (F.col("rank") / F.col("out_degree")).alias("contribution")
-    )
-
-
-def join_edge_ranks(with_degree: DataFrame, ranks: DataFrame) -> DataFrame:
-    """``src, dst, out_degree, rank``: links of ranked sources only."""
-    return with_degree.join(ranks.withColumnRenamed("page", "src"), "src", "inner")
-
-
-def join_adjacency_ranks(adj: DataFrame, ranks: DataFrame) -> DataFrame:
-    """``src, targets, rank``: neighbour lists of ranked sources only."""
-    return adj.join(ranks.withColumnRenamed("page", "src"), "src", "inner")
-
-
-def adjacency_contributions(joined: DataFrame) -> DataFrame:
-    """``page, contribution``: one row per listed neighbour with rank / list length
-    (input: ``targets, rank``)."""
-    return joined.select(
-        F.explode("targets").alias("page"),
-        (F.col("rank") / F.size("targets")).alias("contribution"),
-    )
+def edge_contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
+    """``page, contribution``: the share of its source's rank that each link row carries."""
+    return push_along(graph, ranks, "rank").withColumnRenamed("rank", "contribution")
 
 
 def _moved(before, after) -> list:

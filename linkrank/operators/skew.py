@@ -75,18 +75,23 @@ def hot_table(counts: DataFrame, key: str, count_col: str, threshold: int) -> Da
 
 
 def join_per_key(
-    rows: DataFrame, per_key: DataFrame, key: str, threshold: int, spread_cols: list[str]
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    threshold: int,
+    spread_cols: list[str],
+    how: str = "inner",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows`` joined with a one-row-per-key table, with hot keys split.
+    """``rows`` joined (inner or left) with a one-row-per-key table, with hot keys split.
 
     Keys holding more than ``threshold`` rows are found with a partial
     aggregate; their rows are spread over pieces by a hash of ``spread_cols``
-    and the matching ``per_key`` row is copied to each piece.
+    and the matching ``per_key`` row is copied to each piece. Where ``rows`` is
+    costly to compute, ``counted`` names a cheaper table with the same keys.
     """
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = (rows if counted is None else counted).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = hot_table(counts, key, "_n", threshold)
     if hot is None:
-        return rows.join(per_key, key)
-    joined = salt(rows, key, hot, spread_cols).join(replicate(per_key, key, hot), [key, "part"])
-    hot.unpersist()
-    return joined.drop("part")
+        return rows.join(per_key, key, how)
+    return salt(rows, key, hot, spread_cols).join(replicate(per_key, key, hot), [key, "part"], how).drop("part")

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from linkrank.functions.triples import LINK_PREDICATE, is_link_predicate, local_name
 from linkrank.operators import extract as X
 from linkrank.operators import ranking as R
+from linkrank.operators import redirects
+from linkrank.operators.numbering import number_lines
+from linkrank.operators.releases import compare_releases as compare
 from linkrank.operators.sampling import first_rows
 from linkrank.plans.common import input_fingerprint, report
 from linkrank.plans.rank_jobs import pagerank_sql
@@ -23,6 +26,7 @@ from linkrank.sources.files import read_edges, read_table, write_edges, write_li
 
 LINES = "dump_lines"
 TRIPLES = "link_triples"
+EDGES = "wiki_links"
 # Java regex whitespace, as the triple patterns use it.
 WS = r"[ \t\n\x0B\f\r]"
 
@@ -103,6 +107,21 @@ def dump_to_top_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.best_page(R.pagerank(edges, state_dir=job_dir(spark, "pagerank", key)))
 
 
+def compare_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links that the dump's edges have more or less often than the stored edge table: what
+    would change if the table were replaced."""
+    return compare(read_table(spark, tables_dir, EDGES), X.extract_links(dump_lines(spark, tables_dir)))
+
+
+def resolve_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edge table with every title replaced by the page its redirects lead to, stored
+    as an edge table of its own."""
+    finals = redirects.final_pages(redirects.redirects_of(dump_lines(spark, tables_dir)))
+    path = dataset_dir(spark, tables_dir, "resolve_redirects", "edges")
+    write_edges(redirects.resolve_links(read_table(spark, tables_dir, EDGES), finals), path)
+    return read_edges(spark, path)
+
+
 # ------------------------------------------------------------------- sampling
 
 
@@ -125,6 +144,14 @@ def head_sample(spark: SparkSession, tables_dir: str, n: int = 1_000_000) -> Dat
     return sample
 
 
+def numbered_dump(spark: SparkSession, dump_path: str, head_path: str, n: int = 1_000_000) -> DataFrame:
+    """The numbered lines of a text dump (plain or bzip2); its first ``n`` lines are also
+    written to ``head_path`` as a smaller text dump for trial runs."""
+    lines = number_lines(spark, dump_path)
+    write_lines(lines.where(F.col("line_no") <= n).orderBy("line_no").select("value"), head_path)
+    return lines
+
+
 def sample_top_page(spark: SparkSession, tables_dir: str, n: int = 1_000_000) -> DataFrame:
     """Trial run: extract and rank only the first ``n`` dump lines."""
     sample = head_lines(dump_lines(spark, tables_dir), n)
@@ -245,6 +272,26 @@ SELECT line_id, CASE
   ELSE 'unparsed' END AS line_class
 FROM ({_PARSED})
 """
+COMPARE_RELEASES_SQL = f"""
+WITH both_releases AS (
+  SELECT src, dst, 1 AS old, 0 AS new FROM wiki_links WHERE src IS NOT NULL AND dst IS NOT NULL
+  UNION ALL SELECT src, dst, 0, 1 FROM ({EXTRACT_LINKS_SQL}))
+SELECT src, dst, SUM(old) AS n_old, SUM(new) AS n_new FROM both_releases GROUP BY src, dst HAVING SUM(old) <> SUM(new)
+"""
+RESOLVE_REDIRECTS_SQL = f"""
+WITH RECURSIVE redirects AS (
+  SELECT title, arg_min(target, line_id) AS target
+  FROM (SELECT line_id, {_TITLE.format('src_url')} AS title, {_TITLE.format('dst_url')} AS target
+        FROM ({_PARSED}) WHERE contains(predicate, 'wikiPageRedirects'))
+  WHERE title <> '' AND target <> '' AND title <> target GROUP BY title),
+walks AS (
+  SELECT title, target AS page FROM redirects
+  UNION SELECT w.title, r.target FROM walks w JOIN redirects r ON r.title = w.page),
+finals AS (SELECT title, page FROM walks WHERE page NOT IN (SELECT title FROM redirects))
+SELECT coalesce(s.page, src) AS src, coalesce(d.page, dst) AS dst
+FROM wiki_links LEFT JOIN finals s ON s.title = src LEFT JOIN finals d ON d.title = dst
+WHERE src IS NOT NULL AND dst IS NOT NULL
+"""
 TRIPLES_TO_EDGES_SQL = (
     f"SELECT {_TITLE.format('src_url')} AS src, {_TITLE.format('dst_url')} AS dst "
     "FROM link_triples WHERE contains(predicate, 'wikiPageWikiLink')"

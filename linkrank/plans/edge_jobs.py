@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
+from linkrank.operators import numbering
 from linkrank.operators import ranking as R
 from linkrank.plans.common import report
 from linkrank.session import dataset_dir
@@ -98,6 +99,18 @@ def edge_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def numbered_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links with page numbers for titles, so that ranking rounds and outside tools
+    handle small keys. Stored with the page table, which turns the numbers back to titles."""
+    edges = edges_of(spark, tables_dir)
+    folder = dataset_dir(spark, tables_dir, "numbered_graph")
+    pages, links = f"{folder}/pages", f"{folder}/links"
+    numbering.number_pages(edges, f"{folder}/sorted_titles").write.mode("overwrite").parquet(pages)
+    numbering.number_links(edges, spark.read.parquet(pages)).write.mode("overwrite").parquet(links)
+    report("numbered_graph", pages=pages, links=links)
+    return spark.read.parquet(links)
+
+
 def link_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted edge table, stored as Parquet (replacing earlier output) and read back."""
     path = dataset_dir(spark, tables_dir, "link_multiplicity", "weighted_edges")
@@ -117,7 +130,9 @@ def most_linked_pages(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
 
 
 def edges_with_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.edges_with_degree(edges_of(spark, tables_dir))
+    """Each link row with its source's out-degree, laid out by source and kept in memory and
+    on disk; a join on ``src`` uses the layout unless some source had to be split."""
+    return R.lay_out_rows(edges_of(spark, tables_dir)).links.select("src", "dst", "out_degree")
 
 
 def initial_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,9 +141,8 @@ def initial_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def edge_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round-0 contributions along every link row: 1.0 / out-degree."""
-    edges = edges_of(spark, tables_dir)
-    joined = R.join_edge_ranks(R.edges_with_degree(edges), R.initial_ranks_of(G.source_pages(edges)))
-    return R.edge_contributions(joined)
+    graph = R.lay_out_rows(edges_of(spark, tables_dir))
+    return R.edge_contributions(graph, R.initial_ranks_of(graph.sources))
 
 
 def adjacency_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,11 +151,8 @@ def adjacency_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     Runs on distinct pair rows with the source's target count attached, which
     equals exploding each neighbour list but never builds a list for a hub.
     """
-    edges = edges_of(spark, tables_dir)
-    pairs = G.distinct_edges(edges)
-    with_count = R.edges_with_degree(pairs)
-    joined = R.join_edge_ranks(with_count, R.initial_ranks_of(G.source_pages(edges)))
-    return R.edge_contributions(joined)
+    graph = R.lay_out_rows(G.distinct_edges(edges_of(spark, tables_dir)))
+    return R.edge_contributions(graph, R.initial_ranks_of(graph.sources))
 
 
 def pagerank_one_round(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,3 +279,10 @@ SELECT
   (SELECT COUNT(*) FROM d WHERE dst NOT IN (SELECT src FROM s)) AS n_dangling,
   (SELECT COUNT(*) FROM s WHERE src NOT IN (SELECT dst FROM d)) AS n_source_only
 """
+NUMBERED_GRAPH_SQL = """
+WITH links AS (SELECT src, dst FROM wiki_links WHERE src IS NOT NULL AND dst IS NOT NULL),
+pages AS (SELECT page, row_number() OVER (ORDER BY encode(page)) - 1 AS page_id
+          FROM (SELECT src AS page FROM links UNION SELECT dst FROM links))
+SELECT s.page_id AS src_id, d.page_id AS dst_id
+FROM links JOIN pages s ON s.page = links.src JOIN pages d ON d.page = links.dst
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.times import utc_day
 from linkrank.operators import graph as G
 from linkrank.operators import ranking as R
+from linkrank.operators.releases import link_periods
 from linkrank.plans.common import input_fingerprint, report
 from linkrank.plans.edge_jobs import edges_of
 from linkrank.session import dataset_dir, job_dir
@@ -118,6 +119,15 @@ def merge_link_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def link_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each link existed, stored as a history table: the graph of a
+    past moment is the links whose period holds it."""
+    path = dataset_dir(spark, tables_dir, "link_history", "periods")
+    periods = link_periods(edges_of(spark, tables_dir), valid_changes(spark, tables_dir))
+    periods.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def ranks_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct-link ranking of the merged edge table."""
     merged = merge_link_changes(spark, tables_dir)
@@ -220,6 +230,17 @@ MERGE_LINK_CHANGES_SQL = (
     f"WHERE NOT EXISTS (SELECT 1 FROM ({LINK_STATE_SQL}) s WHERE s.src = b.src AND s.dst = b.dst) "
     f"UNION ALL SELECT src, dst FROM ({LINK_STATE_SQL}) WHERE present"
 )
+LINK_HISTORY_SQL = f"""
+WITH turns AS (
+  SELECT DISTINCT src, dst, CAST(NULL AS TIMESTAMPTZ) AS moment, true AS present
+  FROM wiki_links WHERE src IS NOT NULL AND dst IS NOT NULL
+  UNION ALL
+  SELECT src, dst, changed_at, arg_max(action, change_id) = 'add' FROM ({_VALID}) GROUP BY src, dst, changed_at),
+marked AS (SELECT *, lag(present, 1, false) OVER (PARTITION BY src, dst ORDER BY moment NULLS FIRST) AS before FROM turns),
+kept AS (SELECT *, lead(moment) OVER (PARTITION BY src, dst ORDER BY moment NULLS FIRST) AS ended FROM marked
+         WHERE present <> before)
+SELECT src, dst, moment AS valid_from, ended AS valid_to FROM kept WHERE present
+"""
 NET_IN_DEGREE_CHANGE_SQL = (
     "SELECT dst AS page, COUNT(*) FILTER (WHERE action = 'add') AS n_add, "
     "COUNT(*) FILTER (WHERE action = 'remove') AS n_remove, "

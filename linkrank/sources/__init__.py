@@ -3,10 +3,9 @@
 from linkrank.sources.files import (
     EDGE_SCHEMA,
     read_edges,
-    read_lines,
     read_table,
     write_edges,
     write_lines,
 )
 
-__all__ = ["EDGE_SCHEMA", "read_edges", "read_lines", "read_table", "write_edges", "write_lines"]
+__all__ = ["EDGE_SCHEMA", "read_edges", "read_table", "write_edges", "write_lines"]

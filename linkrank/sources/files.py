@@ -10,7 +10,6 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkrank.session import shared_dir
@@ -27,23 +26,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(tables_dir, f"{name}.parquet"))
 
 
-def read_lines(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
-    """One row per text line of a dump (``value``), plain or compressed.
-
-    With ``with_position`` the rows also carry ``file_path`` and ``line_in_split``
-    plus ``split_start``, which together order the lines as they stand in the files.
-    """
-    df = spark.read.text(path)
-    if not with_position:
-        return df
-    return df.select(
-        "value",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_in_split"),
-    )
-
-
 def write_lines(lines: DataFrame, path: str, compression: str | None = None) -> None:
     """Store a one-column text DataFrame as a dump, replacing earlier output."""
     writer = lines.write.mode("overwrite")
