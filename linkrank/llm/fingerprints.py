@@ -20,15 +20,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 16
+# The standard error of a likeness is at most 0.5 / sqrt(SAMPLES), here 0.045.
+SAMPLES = 128
+# Samples taken in one aggregation row: wider rows fall out of Spark's compiled stages.
+BLOCK = 16
 # Hex digits kept per sample: unlike samples agree by chance once in 16**4.
 DIGITS = 4
 SPACE = r"\x20\x09-\x0D"
 
 
-def _draws(word: Column, k: int) -> tuple[Column, Column, Column]:
+def _draws(word: Column, k: Column) -> tuple[Column, Column, Column]:
     """r, ln c and b of sample ``k`` for a word hash."""
-    one, two = F.xxhash64(word, F.lit(2 * k)), F.xxhash64(word, F.lit(2 * k + 1))
+    one, two = F.xxhash64(word, 2 * k), F.xxhash64(word, 2 * k + 1)
 
     def uniform(bits: Column, shift: int, width: int) -> Column:
         part = F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1))
@@ -56,31 +59,42 @@ def fingerprints(
         .groupBy(*keys, F.xxhash64("_word").alias("_h"))
         .agg(*[F.sum(v).cast("double").alias(v) for v in versions])
     )
+    blocks = F.explode(F.sequence(F.lit(0), F.lit((samples - 1) // BLOCK)))
+    # ln 0 is null, which leaves out words that the version lacks.
+    weights = counts.select(*keys, "_h", *[F.log(v).alias(v) for v in versions], blocks.alias("_block"))
     minima = []
-    for k in range(samples):
-        r, log_c, b = _draws(F.col("_h"), k)
+    for k in range(BLOCK):
+        r, log_c, b = _draws(F.col("_h"), F.col("_block") * BLOCK + k)
         for v in versions:
-            # ln 0 is null, which leaves out words that the version lacks.
-            log_a = log_c - r * (F.floor(F.log(v) / r + b) - b + F.lit(1.0))
+            log_a = log_c - r * (F.floor(F.col(v) / r + b) - b + F.lit(1.0))
             minima.append(F.min(log_a).alias(f"_{v}{k}"))
-    least = counts.groupBy(*keys).agg(*minima)
+    least = weights.groupBy(*keys, "_block").agg(*minima)
 
     def digits(value: str) -> Column:
         code = F.lpad(F.hex(F.xxhash64(value)), 16, "0")
         return F.when(F.col(value).isNotNull(), F.substring(code, 17 - DIGITS, DIGITS))
 
-    return least.select(
-        *keys, *[F.lower(F.concat(*[digits(f"_{v}{k}") for k in range(samples)])).alias(v) for v in versions]
+    parts = [F.lower(F.concat(*[digits(f"_{v}{k}") for k in range(BLOCK)])).alias(v) for v in versions]
+    in_order = F.sort_array(F.collect_list(F.struct("_block", *parts)))
+    whole = least.groupBy(*keys).agg(in_order.alias("_parts"))
+    return whole.select(
+        *keys,
+        *[
+            F.nullif(F.substring(F.array_join(F.col("_parts")[v], ""), 1, samples * DIGITS), F.lit("")).alias(v)
+            for v in versions
+        ],
     )
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
     """Share of equal samples of two fingerprints, from 0 to 1: the estimate of the
     texts' generalised Jaccard similarity. Two texts without words are alike (1)."""
-    same = sum(
+    equal = [
         (F.substring(a, 1 + k * DIGITS, DIGITS) == F.substring(b, 1 + k * DIGITS, DIGITS)).cast("int")
         for k in range(samples)
-    )
+    ]
+    # Added up in blocks, as one long sum nests too deep for Spark's planner.
+    same = sum(sum(equal[k : k + BLOCK]) for k in range(0, samples, BLOCK))
     return (
         F.when((a == "") & (b == ""), F.lit(1.0))
         .when((a == "") | (b == ""), F.lit(0.0))

@@ -57,3 +57,13 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     pairs = {(r[0], r[1]): r[2] for r in a.join(b, a.a <= b.b).select("a", "b", likeness(a.x, b.y, 400)).collect()}
     assert abs(pairs[0, 1] - 1 / 3) < 0.08 and abs(pairs[0, 2] - 1 / 2) < 0.08
     assert pairs[0, 0] == 1 and pairs[3, 4] == 1 and pairs[4, 5] == 1 and pairs[0, 3] == 0
+
+
+def test_fingerprints_are_close_without_further_settings(spark):
+    # Every pair shares 100 of 150 words.
+    texts = [" ".join(f"{i}w{j}" for j in range(start, start + 125)) for i in range(200) for start in (0, 25)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    prints = {r.id: r.fingerprint for r in text_fingerprints(docs, "id", "text").collect()}
+    pairs = spark.createDataFrame([(prints[i], prints[i + 1]) for i in range(0, len(texts), 2)], "a string, b string")
+    off = [r[0] - 2 / 3 for r in pairs.select(likeness(pairs.a, pairs.b)).collect()]
+    assert (sum(x * x for x in off) / len(off)) ** 0.5 < 0.055
