@@ -2,8 +2,8 @@
 
 A block list changes over time. Its dated changes become validity intervals, and an
 as-of join holds every capture against the intervals that were open at its fetch time.
-An entry is a domain and covers its subdomains, so a capture looks up its host and the
-host's parent domains, at most :data:`DEPTH` of them.
+An entry is a domain and covers its subdomains, so a capture looks up its host and all
+of the host's parent domains, up to the top-level one.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from linkrank.llm.ordering import join_per_key
 
 HOST = r"(?i)^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
-DEPTH = 6
 
 
 def host_of(url: Column) -> Column:
@@ -22,15 +21,17 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.rtrim(F.lower(F.regexp_extract(url, HOST, 1)), F.lit(".")), F.lit(""))
 
 
-def domains_of(host: Column) -> Column:
-    """The last two labels of a host, the last three and so on, up to the host itself. A host of one label is its own domain."""
-    labels = F.split(host, r"\.")
-    n = F.size(labels)
-    deeper = F.transform(
-        F.sequence(F.lit(2), F.greatest(F.least(n, F.lit(DEPTH)), F.lit(2))),
-        lambda k: F.array_join(F.slice(labels, F.greatest(n - k + 1, F.lit(1)), k), "."),
+def labels_of(domain: Column) -> Column:
+    return F.split(domain, r"\.")
+
+
+def domains_of(host: Column, longest: int) -> Column:
+    """The last label of a host, the last two and so on, up to the host itself or to ``longest`` labels."""
+    labels = labels_of(host)
+    return F.transform(
+        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(longest))),
+        lambda k: F.array_join(F.slice(labels, F.size(labels) - k + 1, k), "."),
     )
-    return F.array_distinct(F.array_append(deeper, host))
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
@@ -61,10 +62,12 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     is not blocked. Repeated captures stay repeated.
     """
     intervals = validity_intervals(changes).checkpoint()
+    # No entry has more labels than this, so longer domains need no look-up.
+    longest = intervals.agg(F.max(F.size(labels_of(F.col("entry"))))).first()[0] or 1
     rows = captures.select(
         "page_id", "url", "fetched_at", F.monotonically_increasing_id().alias("_row")
     )
-    looked_up = rows.withColumn("_domain", F.explode(domains_of(host_of(F.col("url")))))
+    looked_up = rows.withColumn("_domain", F.explode(domains_of(host_of(F.col("url")), longest)))
     open_then = (
         (F.col("_domain") == F.col("entry"))
         & (F.col("fetched_at") >= F.col("listed_from"))

@@ -48,6 +48,17 @@ def test_captures_meet_the_list_of_their_time(spark):
     assert judge_captures(captures, changed.limit(0)).where("blocked").count() == 0
 
 
+def test_entries_of_any_depth_cover_their_subdomains(spark):
+    day = datetime(2025, 1, 1)
+    deep = "h.g.f.e.d.c.b.test"
+    changed = spark.createDataFrame([("zip", day, True), (deep, day, True)], "entry string, changed_at timestamp, listed boolean")
+    hosts = {"a.zip": "zip", "c.b.a.zip": "zip", "zip": "zip", "zip.test": None, deep: deep, f"k.j.i.{deep}": deep, deep[2:]: None}
+    rows = [(i, f"http://{host}/", day) for i, host in enumerate(hosts)]
+    captures = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp")
+    found = {r.page_id: r.entry for r in judge_captures(captures, changed).collect()}
+    assert found == dict(enumerate(hosts.values()))
+
+
 def test_fingerprints_estimate_weighted_similarity(spark):
     many = lambda words: " ".join(words)
     texts = [many(f"w{i}" for i in range(100)), many(f"w{i}" for i in range(50, 150)), many(f"w{i % 100}" for i in range(200)), None, "", " "]
