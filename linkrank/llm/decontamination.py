@@ -5,7 +5,9 @@ five-word shingles. Against a whole long document the similarity of a short item
 close to zero, so the search is partitioned by size: items are grouped by their
 number of shingles, and for each size class documents are cut into overlapping
 windows about as long as its items. MinHash signatures then bring up the candidates,
-and every candidate is verified on the shingles themselves.
+and every candidate is verified on the shingles themselves. Items with few distinct
+shingles for their class are too unlike any window; their shingles are looked up as
+they are.
 
 Documents are read once and never shuffled. Benchmarks go to the tasks in blocks of
 bounded size, so a large benchmark means more passes and not a larger broadcast.
@@ -86,12 +88,27 @@ def _minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.concatenate(parts)
 
 
+class Lookup:
+    """Items by hash value."""
+
+    def __init__(self, values: dict[int, list[int]]):
+        # A table over the values' low bits turns most look-ups into one read.
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[np.fromiter(values, np.uint64) & np.uint64(len(self.seen) - 1)] = True
+        self.values = dict(values)
+
+    def items_of(self, hashes: np.ndarray) -> set[int]:
+        hits = hashes[self.seen[hashes & np.uint64(len(self.seen) - 1)]]
+        return {item for value in hits.tolist() for item in self.values.get(value, ())}
+
+
 class ItemIndex:
     """Signatures and shingles of a block of benchmark items."""
 
     def __init__(self, items: list[tuple[int | None, str | None]]):
         self.items = []
         found: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        single: dict[int, list[int]] = defaultdict(list)
         hashes = WordHashes()
         for item_id, text in items:
             words = words_of(text)
@@ -102,25 +119,28 @@ class ItemIndex:
             while size < len(words) - SHINGLE_WORDS + 1:
                 size *= 2
             mine = _shingle_hashes(words, hashes)
-            for value in _minima(mine, len(mine)).min(axis=0):
-                found[size][int(value)].append(len(self.items))
+            if len(shingles) <= size // 2:
+                # A document that contains the item has at least one of any so many shingles.
+                enough = len(shingles) - int(CONTAINMENT * len(shingles)) + 1
+                for value in np.unique(mine)[:enough]:
+                    single[int(value)].append(len(self.items))
+            else:
+                for value in _minima(mine, len(mine)).min(axis=0):
+                    found[size][int(value)].append(len(self.items))
             self.items.append((item_id, shingles))
-        self.classes = {}
-        for size, values in sorted(found.items()):
-            # A table over the values' low bits turns most look-ups into one read.
-            seen = np.zeros(1 << 20, bool)
-            seen[np.fromiter(values, np.uint64) & np.uint64(len(seen) - 1)] = True
-            self.classes[size] = (seen, dict(values))
+        self.single = Lookup(single) if single else None
+        self.classes = {size: Lookup(values) for size, values in sorted(found.items())}
 
     def search(self, text: str | None, hashes: WordHashes) -> list[tuple[int | None, float]]:
         """``(item_id, containment)`` of every item that the text contains."""
         words = words_of(text)
-        if not words or not self.classes:
+        if not words or not self.items:
             return []
-        candidates: set[int] = set()
+        own_hashes = _shingle_hashes(words, hashes)
+        candidates = self.single.items_of(own_hashes) if self.single else set()
         width = SMALLEST_CLASS
-        blocks = _minima(_shingle_hashes(words, hashes), width)
-        for size, (seen, values) in self.classes.items():
+        blocks = _minima(own_hashes, width) if self.classes else None
+        for size, lookup in self.classes.items():
             while width < size:
                 if len(blocks) % 2:
                     blocks = np.concatenate([blocks, blocks[-1:]])
@@ -128,9 +148,7 @@ class ItemIndex:
                 width *= 2
             # A window is two blocks long and starts at every block.
             windows = np.minimum(blocks[:-1], blocks[1:]) if len(blocks) > 1 else blocks
-            hits = windows[seen[windows & np.uint64(len(seen) - 1)]]
-            for value in hits.tolist():
-                candidates.update(values.get(value, ()))
+            candidates |= lookup.items_of(windows)
         if not candidates:
             return []
         own = shingles_of(words)

@@ -1,6 +1,6 @@
 import random
 
-from linkrank.llm.decontamination import contained_items, drop_contaminated, shingles_of, words_of
+from linkrank.llm.decontamination import ItemIndex, WordHashes, contained_items, drop_contaminated, shingles_of, words_of
 
 from .conftest import made_up_text
 
@@ -29,6 +29,21 @@ def test_containment_equals_a_comparison_of_all_shingles(spark, docs, rows):
     assert contained_items(docs, table.limit(0)).count() == 0
 
 
+def test_items_with_few_shingles_are_found_in_long_documents():
+    rng = random.Random(3)
+    texts = [made_up_text(rng, 500).split() for _ in range(300)]
+    items = []
+    for i, words in enumerate(texts):
+        at = (0, 495, rng.randrange(200, 495))[i % 3]
+        items.append((i, " ".join(words[at : at + 5 + i % 2])))
+        # One phrase over and over: many words, but only three different shingles.
+        words[200:200] = phrase = made_up_text(rng, 3).split() * 20
+        items.append((1000 + i, " ".join(phrase)))
+    index, hashes = ItemIndex(items), WordHashes()
+    for i, words in enumerate(texts):
+        assert {(i, 1.0), (1000 + i, 1.0)} <= set(index.search(" ".join(words), hashes))
+
+
 def test_documents_with_an_item_go(spark, docs, rows, tmp_path):
     text = made_up_text(random.Random(2), 50)
     item = " ".join(rows[10][1].split()[:80])
