@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
 from linkrank.operators import ranking as R
-from linkrank.operators import skew
+from linkrank.operators import residual_ranks, skew
 
 CHECKPOINT_EVERY = 4
 
@@ -141,7 +141,7 @@ def hop_distance(edges: DataFrame, start: str, max_hops: int | None = None) -> D
 
 def _normalised_walk(
     edges: DataFrame,
-    teleport: DataFrame | None,
+    teleport: DataFrame,
     damping: float,
     tolerance: float,
     max_rounds: int,
@@ -149,8 +149,7 @@ def _normalised_walk(
 ) -> DataFrame:
     """Stationary distribution of the textbook walk over distinct links.
 
-    With ``teleport`` None the walk restarts uniformly; otherwise at the pages
-    of ``teleport`` (``page, weight`` summing to 1). Rank held by pages without
+    The walk restarts at the pages of ``teleport`` (``page, weight`` summing to 1). Rank held by pages without
     out-links is handed to the restart distribution. That chain's stationary
     vector is the normalised solution of x = damping * W x + (1 - damping) * t
     (W without the dangling columns), so the rounds iterate this linear
@@ -158,18 +157,8 @@ def _normalised_walk(
     rounds (cutting the lineage there) and normalise once at the end.
     """
     graph = R.prepare_graph(edges, distinct=True)
-    pages = pages_of(edges)
-    if teleport is not None:
-        pages = pages.unionByName(teleport.select("page")).distinct()
-    pages = pages.checkpoint(eager=True)
-    n = pages.count()
-    if n == 0:
-        graph.release()
-        return pages.select("page", F.lit(0.0).alias("rank"))
-    if teleport is None:
-        restart = pages.select("page", F.lit((1.0 - damping) / n).alias("t"))
-    else:
-        restart = teleport.select("page", (F.col("weight") * F.lit(1.0 - damping)).alias("t"))
+    pages = pages_of(edges).unionByName(teleport.select("page")).distinct()
+    restart = teleport.select("page", (F.col("weight") * F.lit(1.0 - damping)).alias("t"))
     base = pages.join(restart, "page", "left").select(
         "page", F.coalesce(F.col("t"), F.lit(0.0)).alias("t")
     ).checkpoint(eager=True)
@@ -220,11 +209,11 @@ def pagerank_of_all_pages(
     return ranks
 
 
-def pagerank_normalized(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, max_rounds: int = 500
-) -> DataFrame:
-    """``page, rank``: stationary PageRank over distinct links, ranks summing to 1."""
-    return _normalised_walk(edges, None, damping, tolerance, max_rounds)
+def pagerank_normalized(edges: DataFrame, damping: float = 0.85) -> DataFrame:
+    """``page, rank``: stationary PageRank over distinct links, ranks summing to 1. The rank
+    of pages without out-links is spread over all pages."""
+    weights, _ = residual_ranks.stationary_weights(edges, damping)
+    return residual_ranks.normalised(weights)
 
 
 def personalized_pagerank(

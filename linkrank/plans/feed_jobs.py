@@ -20,6 +20,7 @@ from linkrank.functions.times import utc_day
 from linkrank.operators import graph as G
 from linkrank.operators import ranking as R
 from linkrank.operators.releases import link_periods
+from linkrank.operators.residual_ranks import normalised, stationary_weights, update_weights
 from linkrank.plans.common import input_fingerprint, report
 from linkrank.plans.edge_jobs import edges_of
 from linkrank.session import dataset_dir, job_dir
@@ -135,6 +136,43 @@ def ranks_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.pagerank(merged, distinct=True, state_dir=job_dir(spark, "ranks_after_changes", key))
 
 
+def incremental_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published stationary ranks, kept current with the feed.
+
+    The store holds numbered versions: the ranks, and the link state they were made for. The
+    first version ranks the edge table alone. Whenever the feed has changed links since the
+    last one, its ranks are updated from the changed links and stored as the next version.
+    A version counts once its ranks are complete, so a stopped run is simply repeated.
+    """
+    base = G.distinct_edges(edges_of(spark, tables_dir))
+    root = job_dir(spark, "published_ranks", input_fingerprint(base))
+    ranks_of = lambda version: posixpath.join(root, f"ranks={version:09d}")
+    state_of = lambda version: posixpath.join(root, f"state={version:09d}")
+
+    def store(version: int, weights: DataFrame, state: DataFrame) -> None:
+        state.write.mode("overwrite").parquet(state_of(version))
+        weights.write.mode("overwrite").parquet(ranks_of(version))
+
+    state = link_state(spark, tables_dir).select("src", "dst", "present")
+    version = max(C.finished(spark, root, "ranks"), default=-1)
+    if version < 0:
+        version = 0
+        weights, n_sent = stationary_weights(base)
+        store(version, weights, state.limit(0))
+        report("incremental_pagerank", version=version, residuals_sent=n_sent)
+    known = spark.read.schema(state.schema).parquet(state_of(version))
+    # A link's state is never withdrawn, so all differences are in the new state.
+    changed = state.join(known, ["src", "dst", "present"], "left_anti").select("src").checkpoint()
+    weights = spark.read.parquet(ranks_of(version))
+    if not changed.isEmpty():
+        updated, n_sent = update_weights(weights, merged_links(base, known), merged_links(base, state), changed)
+        version += 1
+        store(version, updated, state)
+        report("incremental_pagerank", version=version, residuals_sent=n_sent)
+        weights = spark.read.parquet(ranks_of(version))
+    return normalised(weights)
+
+
 def net_in_degree_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per target: valid additions, removals and their difference."""
     valid = valid_changes(spark, tables_dir)

@@ -252,7 +252,7 @@ LINK_UPDATE_SCHEMA = T.StructType(
 )
 
 
-def _finished(spark: SparkSession, root: str, prefix: str) -> list[int]:
+def finished(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """Numbers of the completely written folders ``<prefix>=<number>`` below ``root``."""
     jvm = spark.sparkContext._jvm
     done = jvm.org.apache.hadoop.fs.Path(posixpath.join(root, f"{prefix}=*", "_SUCCESS"))
@@ -291,8 +291,8 @@ def link_state_stream(
     edits = normalise(read_edits(spark, edits_path, 512).where(is_valid()))
     _run(spark, edits.writeStream.foreachBatch(write), checkpoint)
 
-    merged_up_to = max(_finished(spark, state_root, "merged"), default=-1)
-    batches = [b for b in _finished(spark, state_root, "batch") if b > merged_up_to]
+    merged_up_to = max(finished(spark, state_root, "merged"), default=-1)
+    batches = [b for b in finished(spark, state_root, "batch") if b > merged_up_to]
     paths = [_batch_dir(state_root, b) for b in batches]
     if merged_up_to >= 0:
         paths.append(posixpath.join(state_root, f"merged={merged_up_to:09d}"))
