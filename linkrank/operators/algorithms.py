@@ -52,7 +52,7 @@ def undirected_pairs(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
+def both_ways(pairs: DataFrame) -> DataFrame:
     """``u, v``: each undirected pair in both orientations."""
     return pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
@@ -74,7 +74,7 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int | None = None)
     threshold = _threshold(pairs)
     for _ in _rounds("weak components", max_rounds):
         # Large star: link every larger neighbour of u to u's smallest neighbour.
-        both = _both_ways(pairs)
+        both = both_ways(pairs)
         low = both.groupBy("u").agg(F.min("v").alias("m"))
         low = low.select("u", F.least("u", "m").alias("m"))
         large = (
@@ -295,7 +295,7 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
     graph. Every page starts with its own title; each round it takes the label
     most frequent among its neighbours (ties to the smallest label). Counting
     labels is a partial aggregate per (page, label), so hubs stay spread."""
-    both = _both_ways(undirected_pairs(edges)).select(F.col("v").alias("src"), F.col("u").alias("dst"))
+    both = both_ways(undirected_pairs(edges)).select(F.col("v").alias("src"), F.col("u").alias("dst"))
     graph = R.prepare_graph(both, distinct=True)
     labels = pages_of(edges).select("page", F.col("page").alias("label"))
     for round_no in range(1, rounds + 1):
@@ -317,6 +317,15 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
 # ------------------------------------------------------------------ cores
 
 
+def h_index(values: DataFrame, key: str) -> DataFrame:
+    """``key, h`` for ``key, x, c`` (``c`` times the value ``x``, each ``x`` once per key): the
+    largest h of which there are at least h values of h or more, that is the maximum over x of
+    min(x, number of values >= x)."""
+    w = Window.partitionBy(key).orderBy(F.desc("x")).rowsBetween(Window.unboundedPreceding, 0)
+    at_least = values.withColumn("ge", F.sum("c").over(w))
+    return at_least.groupBy(key).agg(F.max(F.least(F.col("x"), F.col("ge"))).alias("h"))
+
+
 def k_core(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``page, core``: core number of every page with a neighbour.
 
@@ -326,7 +335,7 @@ def k_core(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     are first counted per (page, value), a partial aggregate, so a hub's
     h-index is computed over its few distinct values, not its neighbours.
     """
-    nbrs = _both_ways(undirected_pairs(edges)).checkpoint(eager=True)
+    nbrs = both_ways(undirected_pairs(edges)).checkpoint(eager=True)
     graph = R.prepare_graph(nbrs.select(F.col("v").alias("src"), F.col("u").alias("dst")), distinct=True)
     est = nbrs.groupBy(F.col("u").alias("page")).agg(F.count(F.lit(1)).alias("core")).checkpoint(
         eager=True
@@ -342,13 +351,7 @@ def k_core(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
             .groupBy("u", F.least("x", "own").alias("x"))
             .agg(F.sum("c").alias("c"))
         )
-        # h-index: the largest h with at least h neighbours valued >= h, that
-        # is the maximum over values x of min(x, neighbours valued >= x).
-        w = Window.partitionBy("u").orderBy(F.desc("x")).rowsBetween(Window.unboundedPreceding, 0)
-        at_least = values.withColumn("ge", F.sum("c").over(w))
-        h = at_least.groupBy(F.col("u").alias("page")).agg(
-            F.max(F.least(F.col("x"), F.col("ge"))).alias("core")
-        )
+        h = h_index(values, "u").select(F.col("u").alias("page"), F.col("h").alias("core"))
         new = (
             est.select("page")
             .join(h, "page", "left")
@@ -369,17 +372,16 @@ def k_core(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
 # -------------------------------------------------------------- triangles
 
 
-def triangle_count(edges: DataFrame, split_rows: int | None = None) -> DataFrame:
-    """``page, triangles``: triangles through each page of the undirected graph.
+def triangles(pairs: DataFrame, split_rows: int | None = None) -> DataFrame:
+    """``low, a, b`` with ``a < b``: every triangle of a simple undirected graph once.
 
     Each pair is oriented from the endpoint of lower degree to the higher one
     (ties by title), which leaves every page O(sqrt(m)) out-neighbours. A triangle
     is found once, at its lowest corner: two out-neighbours that are linked. The
     join therefore never gathers a hub's neighbours, and yields O(m^1.5) rows at most.
     """
-    pairs = undirected_pairs(edges).checkpoint(eager=True)
     threshold = skew.split_threshold(pairs.count(), split_rows)
-    degrees = _both_ways(pairs).groupBy("u").agg(F.count(F.lit(1)).alias("d"))
+    degrees = both_ways(pairs).groupBy("u").agg(F.count(F.lit(1)).alias("d"))
     ranked = pairs
     for end, other in (("a", "b"), ("b", "a")):
         of_end = degrees.select(F.col("u").alias(end), F.col("d").alias(f"d{end}"))
@@ -391,8 +393,13 @@ def triangle_count(edges: DataFrame, split_rows: int | None = None) -> DataFrame
     ).checkpoint(eager=True)
     first = oriented.withColumnRenamed("high", "a")
     second = oriented.withColumnRenamed("high", "b")
-    triangles = first.join(second, "low").where(F.col("a") < F.col("b")).join(pairs, ["a", "b"])
-    corners = triangles.select(F.explode(F.array("low", "a", "b")).alias("page"))
+    return first.join(second, "low").where(F.col("a") < F.col("b")).join(pairs, ["a", "b"]).select("low", "a", "b")
+
+
+def triangle_count(edges: DataFrame, split_rows: int | None = None) -> DataFrame:
+    """``page, triangles``: triangles through each page of the undirected graph."""
+    found = triangles(undirected_pairs(edges).checkpoint(eager=True), split_rows)
+    corners = found.select(F.explode(F.array("low", "a", "b")).alias("page"))
     return corners.groupBy("page").agg(F.count(F.lit(1)).alias("triangles"))
 
 

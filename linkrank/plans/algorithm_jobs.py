@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import algorithms as A
+from linkrank.operators import cohesion, distances, misspellings
 from linkrank.operators.walks import top_pages_by_walks
 from linkrank.plans.edge_jobs import edges_of
 
@@ -50,6 +51,26 @@ def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataF
     return A.strongly_connected_components(edges_of(spark, tables_dir))
 
 
+def neighbourhood_sizes(spark: SparkSession, tables_dir: str, clicks: int = 3) -> DataFrame:
+    """About how many pages a reader can get to from each page within ``clicks`` clicks."""
+    return distances.neighbourhood_sizes(edges_of(spark, tables_dir), clicks)
+
+
+def misspelt_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Existing pages that links to a missing page may have meant."""
+    return misspellings.misspelt_targets(edges_of(spark, tables_dir))
+
+
+def link_trusses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely knit the surroundings of each link are."""
+    return cohesion.link_trusses(edges_of(spark, tables_dir))
+
+
+def bridge_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links that alone hold parts of the wiki together, with the pages each keeps connected."""
+    return cohesion.bridge_links(edges_of(spark, tables_dir))
+
+
 def approx_pagerank_walks(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most important pages by random-walk PageRank estimates."""
     return top_pages_by_walks(edges_of(spark, tables_dir), k)

@@ -162,9 +162,11 @@ def sample_top_page(spark: SparkSession, tables_dir: str, n: int = 1_000_000) ->
 # --------------------------------------------------------------------- audits
 
 
-def classify_lines(lines: DataFrame, needle: str = LINK_PREDICATE) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, needle: str = LINK_PREDICATE, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """``line_id, line_class``: empty, comment, link, lost_target,
-    other_predicate or unparsed, decided in that order."""
+    other_predicate or unparsed, decided in that order. ``keep`` names parts of the triple to add."""
     parsed = X.parse_triples(lines, keep=("line_id", "value"))
     line_class = (
         F.when(F.col("value").rlike(rf"^{WS}*\z"), "empty")
@@ -174,13 +176,26 @@ def classify_lines(lines: DataFrame, needle: str = LINK_PREDICATE) -> DataFrame:
         .when(F.col("predicate") != "", "other_predicate")
         .otherwise("unparsed")
     )
-    return parsed.select("line_id", line_class.alias("line_class"))
+    return parsed.select("line_id", line_class.alias("line_class"), *keep)
 
 
 def classify_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify_lines(dump_lines(spark, tables_dir))
 
 
+def dump_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and distinct subjects by line class and predicate, with all subtotals.
+
+    A null class or predicate stands for all of them. The lines are read once and first
+    counted by subject, so the subtotals are made from one row per subject and group.
+    """
+    lines = classify_lines(dump_lines(spark, tables_dir), keep=("predicate", "src_url"))
+    subjects = lines.groupBy("line_class", "predicate", "src_url").agg(F.count(F.lit(1)).alias("n"))
+    return subjects.cube("line_class", "predicate").agg(
+        F.sum("n").alias("n_lines"), F.count_distinct(F.nullif("src_url", F.lit(""))).alias("n_subjects")
+    )
+
+
 def quarantine_lost_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept link lines whose target title is ``''``, written apart from the edges."""
     lines = dump_lines(spark, tables_dir)
@@ -272,6 +287,10 @@ SELECT line_id, CASE
   ELSE 'unparsed' END AS line_class
 FROM ({_PARSED})
 """
+DUMP_PROFILE_SQL = f"""
+SELECT line_class, predicate, COUNT(*) AS n_lines, COUNT(DISTINCT NULLIF(src_url, '')) AS n_subjects
+FROM ({_PARSED}) JOIN ({CLASSIFY_DUMP_LINES_SQL}) USING (line_id) GROUP BY CUBE (line_class, predicate)
+"""
 COMPARE_RELEASES_SQL = f"""
 WITH both_releases AS (
   SELECT src, dst, 1 AS old, 0 AS new FROM wiki_links WHERE src IS NOT NULL AND dst IS NOT NULL

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.times import utc_day
 from linkrank.operators import graph as G
 from linkrank.operators import ranking as R
+from linkrank.operators.distances import distance_bounds as bounds_between
 from linkrank.operators.releases import link_periods
 from linkrank.operators.residual_ranks import normalised, stationary_weights, update_weights
 from linkrank.plans.common import input_fingerprint, report
@@ -173,6 +174,12 @@ def incremental_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalised(weights)
 
 
+def distance_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clicks lay between the two pages of each link that the feed adds."""
+    added = valid_changes(spark, tables_dir).where(F.col("action") == "add").select("src", "dst").distinct()
+    return bounds_between(edges_of(spark, tables_dir), added)
+
+
 def net_in_degree_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per target: valid additions, removals and their difference."""
     valid = valid_changes(spark, tables_dir)
