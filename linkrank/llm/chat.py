@@ -36,24 +36,27 @@ def fold_events(events: DataFrame) -> DataFrame:
     """``conv_id, message, role, text``: what every message says after its last event.
 
     Null texts count as empty, a null ``kind`` as ``delta``; an unknown kind changes
-    nothing. The role is that of the first event that has one, else empty. Events that
-    are equal in ``seq`` are applied in the order of their texts.
+    nothing. The role is that of the first event that has one, else empty. An event that
+    the log repeats counts once. Different events that are equal in ``seq`` are applied in
+    the order of their texts, so of two such edits the last replaces the first.
     """
     kind = F.coalesce("kind", F.lit("delta"))
     event = F.struct(
         "seq",
         F.when(kind == "delta", F.coalesce("text", F.lit(""))).when(kind == "edit", F.coalesce("text", F.lit(""))).alias("text"),
         "role",
+        kind.isin("edit", "regenerate").alias("restart"),
+        kind.alias("kind"),
     )
     folded = (
         events.repartition("conv_id")
         .groupBy("conv_id", "message")
         .agg(
-            F.array_sort(F.collect_list(event)).alias("_events"),
-            F.max(F.when(kind.isin("edit", "regenerate"), F.col("seq"))).alias("_restart"),
+            F.array_sort(F.collect_set(event)).alias("_events"),
         )
+        .withColumn("_restart", F.array_max(F.transform("_events", lambda e, i: F.when(e.restart, i).otherwise(0))))
     )
-    kept = F.filter("_events", lambda e: F.col("_restart").isNull() | (e.seq >= F.col("_restart")))
+    kept = F.slice("_events", F.col("_restart") + 1, F.size("_events"))
     role = F.get(F.filter("_events", lambda e: e.role.isNotNull()), F.lit(0)).role
     return folded.select(
         "conv_id",

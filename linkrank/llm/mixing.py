@@ -109,7 +109,9 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` as mixed: a document taken twice is there twice, one not taken is not."""
+    """``docs`` as mixed: a document taken twice is there twice, one not taken is not. All
+    columns keep their values, whatever their names. Null and empty texts have no words and
+    are there as often as their source is taken whole."""
     repeated = F.explode(F.expr("sequence(1, copies)")).alias("_copy")
-    taken = with_copies(docs).where("copies > 0")
-    return taken.select(*docs.columns, repeated).select(*docs.columns)
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("_doc"))
+    return with_copies(rows).where("copies > 0").select("_doc", repeated).select("_doc.*")

@@ -65,8 +65,9 @@ def reshard(docs: DataFrame, old_shard: Column, capacities: int = SHARDS) -> tup
     """``docs`` with ``shard`` (0 to ``capacities`` - 1), and the shards that change.
 
     ``old_shard`` is the number of the shard that holds a row now. The new shards get
-    nearly the same number of bytes each; rows that repeat id and text stay together. A
-    column ``shard`` in ``docs`` is replaced.
+    nearly the same number of bytes each; rows that repeat id and text stay together. A row
+    whose old shard is null lies in none yet and counts as moved. A column ``shard`` in
+    ``docs`` is replaced. Null and empty texts take :data:`ROW_BYTES` each.
     """
     docs = docs.drop("shard")
     keyed = docs.withColumns(
@@ -81,7 +82,13 @@ def reshard(docs: DataFrame, old_shard: Column, capacities: int = SHARDS) -> tup
         row[0]: row[1]
         for row in narrow.groupBy("_old").agg(F.sum(-F.col("_place.bytes"))).collect()
     }
-    n_old = max([*held, capacities - 1]) + 1
+    n_old = max([*(i for i in held if i is not None), capacities - 1]) + 1
+    if None in held:
+        # A number of its own, to which no new shard answers.
+        held[n_old] = held.pop(None)
+        placed_nowhere = F.coalesce("_old", F.lit(n_old))
+        keyed, narrow = keyed.withColumn("_old", placed_nowhere), narrow.withColumn("_old", placed_nowhere)
+        n_old += 1
     supply = [held.get(i, 0) for i in range(n_old)]
     total = sum(supply)
     room = [total // capacities + (i < total % capacities) for i in range(capacities)]

@@ -65,14 +65,13 @@ def text_simhash(text: str | None) -> int:
 def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = np.array([text_simhash(t.as_py()) for t in batch.column(1)], dtype=np.uint64)
-        yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "bits"])
+        yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], ["id", "bits"])
 
 
-def simhashes(docs: DataFrame) -> DataFrame:
-    """``doc_id, bits``: the fingerprint of every text as a signed long."""
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _hash_batches, "doc_id long, bits long"
-    )
+def simhashes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``<key>, bits``: the fingerprint of every text as a signed long."""
+    hashed = docs.select(F.col(key).cast("long"), "text").mapInArrow(_hash_batches, "id long, bits long")
+    return hashed.withColumnRenamed("id", key)
 
 
 def _pivot_distances(bits: Column) -> list[Column]:
@@ -131,6 +130,13 @@ def links(prints: DataFrame, paired_bucket: int = PAIRED_BUCKET) -> DataFrame:
     return paired.unionByName(chained).distinct()
 
 
+def fingerprint_groups(hashed: DataFrame) -> DataFrame:
+    """``bits, component``: each distinct fingerprint and the smallest one its links reach."""
+    prints = hashed.select("bits").distinct().checkpoint()
+    components = weakly_connected_components(links(prints).checkpoint()).withColumnRenamed("page", "bits")
+    return prints.join(components, "bits", "left").select("bits", F.coalesce("component", "bits").alias("component"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -139,12 +145,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     of the group has an id. Texts without words share fingerprint 0.
     """
     hashed = simhashes(docs).checkpoint()
-    prints = hashed.groupBy("bits").agg(F.min("doc_id").alias("first")).checkpoint()
-    linked = links(prints).checkpoint()
-    groups = prints.join(
-        weakly_connected_components(linked).select(F.col("page").alias("bits"), "component"), "bits", "left"
-    ).select("bits", "first", F.coalesce("component", "bits").alias("component"))
-    smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    groups = fingerprint_groups(hashed).checkpoint()
+    first = hashed.groupBy("bits").agg(F.min("doc_id").alias("first"))
+    smallest = groups.join(first, "bits").groupBy("component").agg(F.min("first").alias("component_id"))
     named = groups.join(smallest, "component").select("bits", "component_id")
     return hashed.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
@@ -157,7 +160,13 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the smallest ``doc_id`` stays.
-    Rows without an id cannot be told apart and stay."""
-    doubles = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(doubles, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without near-duplicates: exactly one row of each group stays, that of the
+    smallest ``doc_id``. A row without an id stays only if its whole group has none. Texts
+    without words are one group. Rows are told apart by number, so ids may repeat."""
+    # Stored, so that a row keeps its number.
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    hashed = simhashes(rows, "_row").checkpoint()
+    ids = rows.select("_row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row").alias("_place"))
+    first = hashed.join(ids, "_row").groupBy("bits").agg(F.min("_place").alias("_place"))
+    kept = fingerprint_groups(hashed).join(first, "bits").groupBy("component").agg(F.min("_place").alias("_place"))
+    return rows.join(kept.select("_place._row"), "_row", "left_semi").select(*docs.columns)

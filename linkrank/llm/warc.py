@@ -31,6 +31,7 @@ from linkrank.sources.files import read_table
 # Payloads below this many bytes are stored each time: a reference would save nothing.
 SHARED_BYTES = 100
 END = "\r\n\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 LEVEL = 4
 INDEX = "file string, offset long, length long"
@@ -58,17 +59,21 @@ def with_first_copies(pages: DataFrame) -> DataFrame:
 
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write one WARC record for every row of :func:`with_first_copies`, each file as one
-    gzip stream. Repeated payloads become ``revisit`` records without a body."""
+    gzip stream. Repeated payloads become ``revisit`` records without a body. Records are
+    dated by the time of writing; a page without an id gets a random record id."""
     revisit = F.col("refers_to").isNotNull()
     urn = lambda column: F.concat(F.lit("<urn:page:"), column.cast("string"), F.lit(">"))
     body = F.when(revisit, F.lit(HTTP)).otherwise(F.concat(F.lit(HTTP), "html"))
     line = lambda name, value: F.concat(F.lit(f"\r\n{name}: "), value)
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     record = F.concat(
         F.lit("WARC/1.1"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        F.coalesce(line("WARC-Record-ID", urn(F.col("page_id"))), F.lit("")),
+        line("WARC-Record-ID", F.coalesce(urn(F.col("page_id")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
+        line("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.coalesce(line("WARC-Target-URI", F.regexp_replace("url", r"\s+", "%20")), F.lit("")),
         F.coalesce(line("WARC-Refers-To", urn(F.col("refers_to"))), F.lit("")),
+        F.when(revisit, line("WARC-Profile", F.lit(SAME_PAYLOAD))).otherwise(""),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         line("Payload-Length", F.octet_length("html").cast("string")),
         line("Content-Type", F.lit("application/http; msgtype=response")),
@@ -101,7 +106,8 @@ def read_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], by
 def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite all gzip files of folder ``source`` as archives in ``target``, a gzip member
     for each record, and return their index: ``file, offset, length``. The index is stored
-    in ``target/index``."""
+    in ``target/index``. An archive's name ends in a hash of the original's whole path, so
+    originals that share a name stay apart."""
     archives = posixpath.join(target, "archives")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +115,8 @@ def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
             for name in batch.column(0).to_pylist():
                 disk, place = fs.FileSystem.from_uri(name)
                 out, folder = fs.FileSystem.from_uri(archives)
-                final = posixpath.join(folder, posixpath.basename(name).split(".")[0] + ".warc.gz")
+                stem, path_hash = posixpath.basename(name).split(".")[0], hashlib.sha256(name.encode()).hexdigest()[:16]
+                final = posixpath.join(folder, f"{stem}-{path_hash}.warc.gz")
                 passing = f"{final}.{uuid.uuid4().hex}"
                 out.create_dir(folder)
                 offsets, at = [], 0
@@ -137,10 +144,11 @@ def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
 def read_archives(index: DataFrame) -> DataFrame:
     """Every record that ``index`` points to, read by itself: page_id, payload_bytes,
     payload_digest, record_type, refers_to. The payload of a response is checked against
-    the digest in its header; a revisit has both figures in its header."""
+    the SHA-256 digest in its header, if it has one. Records of other tools have no page id
+    where theirs is no page number, and their revisits have no payload size."""
 
     def number(urn: str | None) -> int | None:
-        return int(urn.rpartition(":")[2].rstrip(">")) if urn else None
+        return int(urn.rpartition(":")[2].rstrip(">")) if urn and urn.startswith("<urn:page:") else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, file = None, None
@@ -152,13 +160,14 @@ def read_archives(index: DataFrame) -> DataFrame:
                     name, file = address, disk.open_input_file(place)
                 file.seek(offset)
                 fields, _, block = next(read_records(io.BytesIO(gzip.decompress(file.read(length)))))
-                digest = fields["warc-payload-digest"].rpartition(":")[2]
-                size = int(fields["payload-length"])
+                method, _, digest = fields.get("warc-payload-digest", "").rpartition(":")
+                size = int(fields["payload-length"]) if "payload-length" in fields else None
                 if fields["warc-type"] == "response":
-                    payload = block[block.index(END.encode()) + len(END) :]
-                    size = len(payload)
-                    if hashlib.sha256(payload).hexdigest() != digest:
+                    payload = block.partition(END.encode())[2]
+                    size, found = len(payload), hashlib.sha256(payload).hexdigest()
+                    if method == "sha256" and digest != found:
                         raise ValueError(f"the payload of {fields.get('warc-record-id')} has changed")
+                    digest = found
                 rows.append((number(fields.get("warc-record-id")), size, digest, fields["warc-type"], number(fields.get("warc-refers-to"))))
             columns = zip(*rows, strict=True) if rows else ([],) * 5
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())

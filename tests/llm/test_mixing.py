@@ -50,3 +50,11 @@ def test_documents_are_there_as_often_as_taken(spark, docs):
     assert mixed.columns == docs.columns
     assert mixed.count() == sum(r.copies for r in with_copies(docs).collect())
     assert with_copies(docs.limit(0)).count() == 0
+
+
+def test_columns_keep_their_values(spark):
+    # Columns that bear the names of the mix's own figures.
+    rows = [(i, f"word {i}", "s", f"size {i}", f"target {i}", i) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string, target string, copies int")
+    mixed = mix_sources(spark, docs, "").collect()
+    assert {tuple(r) for r in mixed} <= set(rows) and len(mixed) > 0

@@ -44,3 +44,10 @@ def test_shards_that_neither_lose_nor_gain_stay(spark):
     placed, changed = reshard(docs, old, 4)
     assert changed == {1, 3}
     assert placed.where("shard <> _old").count() == 100
+
+
+def test_rows_in_no_shard_yet_are_placed(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 84).alias("text"))
+    placed, changed = reshard(docs, F.when(F.col("doc_id") >= 100, F.col("doc_id") % 3), 4)
+    sizes = {r.shard: r["count"] for r in placed.groupBy("shard").count().collect()}
+    assert sizes == {0: 100, 1: 100, 2: 100, 3: 100} and 3 in changed

@@ -70,3 +70,10 @@ def test_one_document_of_each_group_stays(spark, docs):
     assert {r.doc_id for r in kept.collect()} - {None} == {r.component_id for r in found.collect()} - {None}
     assert near_duplicates(docs.limit(0)).count() == 0
     assert keep_one_per_group(spark, docs.where(F.lit(False)), "").count() == 0
+
+
+def test_rows_with_repeated_ids_are_told_apart(spark):
+    one, two = (" ".join(f"{name}{i}" for i in range(40)) for name in "ab")
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, one), (None, two), (None, "c"), (None, "c")]
+    kept = keep_one_per_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, one), (2, two), (None, "c")]

@@ -26,6 +26,15 @@ def test_events_fold_into_turns(spark):
     assert transcript_digests(format_conversations(log.limit(0))).count() == 0
 
 
+def test_repeated_and_tied_events_count_once(spark):
+    # A made-up log that delivers some events twice.
+    events = [(1, 0, 0, "delta", "user", "hi")] * 2 + [(1, 1, 0, "delta", "user", "old")] + [(1, 1, 1, "edit", "user", "new")] * 2
+    events += [(1, 2, 0, "edit", "user", "a"), (1, 2, 0, "edit", "user", "b"), (1, 2, 1, "delta", "user", "c")]
+    log = spark.createDataFrame(events, "conv_id long, message long, seq long, kind string, role string, text string")
+    row = format_conversations(log).select(read_turns(formatted())).first()
+    assert row[0] == ["user\nhi", "user\nnew", "user\nbc"]
+
+
 def test_captures_meet_the_list_of_their_time(spark):
     day = lambda d: datetime(2025, 1, d)
     changes = [

@@ -35,3 +35,34 @@ def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     write_archives(with_first_copies(pages), f"file://{tmp_path}/streams")
     assert read_archives(normalise(spark, f"file://{tmp_path}/streams", f"file://{tmp_path}/out")).count() == 0
+
+
+def test_archives_with_like_names_stay_apart(spark, tmp_path):
+    for number, name in enumerate(("a/site.part1", "a/site.part2", "b/site.part1")):
+        page = spark.createDataFrame([(number, "u", f"page {number}")], "page_id long, url string, html string")
+        write_archives(with_first_copies(page), f"file://{tmp_path}/made{number}")
+        (file,) = (f for f in (tmp_path / f"made{number}").glob("*.gz") if f.stat().st_size > 50)
+        place = tmp_path / "in" / f"folder={name[0]}" / f"{name[2:]}.warc.gz"
+        place.parent.mkdir(parents=True, exist_ok=True)
+        place.write_bytes(file.read_bytes())
+    found = read_archives(normalise(spark, f"file://{tmp_path}/in", f"file://{tmp_path}/out"))
+    assert sorted(r.page_id for r in found.collect()) == [0, 1, 2]
+
+
+def test_records_have_all_mandatory_fields(spark, tmp_path):
+    pages = spark.createDataFrame([(1, None, LONG), (2, None, LONG), (None, None, "x")], "page_id long, url string, html string")
+    write_archives(with_first_copies(pages), f"file://{tmp_path}/streams")
+    fields = [f for file in (tmp_path / "streams").glob("*.gz") for f, _, _ in read_records(io.BufferedReader(gzip.open(file)))]
+    assert len({f["warc-record-id"] for f in fields}) == 3
+    assert all(f["warc-date"].endswith("Z") and f["warc-type"] and f["content-length"] for f in fields)
+    assert [f["warc-profile"].endswith("identical-payload-digest") for f in fields if f["warc-type"] == "revisit"] == [True]
+
+
+def test_archives_of_other_tools_are_read(spark, tmp_path):
+    # A made-up record with none of the optional fields.
+    (tmp_path / "in").mkdir()
+    block = b"HTTP/1.1 200 OK\r\n\r\nhello"
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1-2>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+    (tmp_path / "in" / "x.warc.gz").write_bytes(gzip.compress(record * 2))
+    rows = read_archives(normalise(spark, f"file://{tmp_path}/in", f"file://{tmp_path}/out")).collect()
+    assert [tuple(r) for r in rows] == [(None, 5, hashlib.sha256(b"hello").hexdigest(), "response", None)] * 2
