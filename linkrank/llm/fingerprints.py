@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 # The standard error of a likeness is at most 0.5 / sqrt(SAMPLES), here 0.045.
 SAMPLES = 128
-# Samples taken in one aggregation row: wider rows fall out of Spark's compiled stages.
-BLOCK = 16
+# Samples taken in one aggregation row: the code for wider rows is compiled badly or not at all.
+BLOCK = 8
 # Hex digits kept per sample: unlike samples agree by chance once in 16**4.
 DIGITS = 4
 SPACE = r"\x20\x09-\x0D"
@@ -33,13 +33,13 @@ def _draws(word: Column, k: Column) -> tuple[Column, Column, Column]:
     """r, ln c and b of sample ``k`` for a word hash."""
     one, two = F.xxhash64(word, 2 * k), F.xxhash64(word, 2 * k + 1)
 
-    def uniform(bits: Column, shift: int, width: int) -> Column:
-        part = F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1))
-        return (part + F.lit(0.5)) * F.lit(2.0**-width)
+    def draw(bits: Column, shift: int, width: int) -> Column:
+        return F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1)) + F.lit(0.5)
 
-    r = -F.log(uniform(one, 0, 32) * uniform(one, 32, 32))
-    c = -F.log(uniform(two, 0, 24) * uniform(two, 24, 24))
-    return r, F.log(c), uniform(two, 48, 16)
+    # The product of two uniform values gives a Gamma(2, 1) value by its logarithm.
+    r = -F.log(draw(one, 0, 32) * draw(one, 32, 32) * F.lit(2.0**-64))
+    c = -F.log(draw(two, 0, 24) * draw(two, 24, 24) * F.lit(2.0**-48))
+    return r, F.log(c), draw(two, 48, 16) * F.lit(2.0**-16)
 
 
 def fingerprints(
