@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import graph as G
 from linkrank.operators import numbering
 from linkrank.operators import ranking as R
+from linkrank.operators import skew
 from linkrank.plans.common import report
 from linkrank.session import dataset_dir
 from linkrank.sources.files import check_edge_schema, read_table, write_edges
@@ -139,20 +140,26 @@ def initial_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.initial_ranks_of(G.source_pages(edges_of(spark, tables_dir)))
 
 
+def _starting_contributions(links: DataFrame) -> DataFrame:
+    """``page, contribution``: 1.0 shared evenly by the rows of each source. The rows are only
+    joined with their source's share; nothing is stored, as there is no second round."""
+    shares = links.groupBy("src").agg((F.lit(1.0) / F.count(F.lit(1))).alias("contribution"))
+    shared = skew.join_per_key(links, shares, "src", skew.DEFAULT_SPLIT_ROWS, ["dst"])
+    return shared.select(F.col("dst").alias("page"), "contribution")
+
+
 def edge_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round-0 contributions along every link row: 1.0 / out-degree."""
-    graph = R.lay_out_rows(edges_of(spark, tables_dir))
-    return R.edge_contributions(graph, R.initial_ranks_of(graph.sources))
+    return _starting_contributions(G.usable_links(edges_of(spark, tables_dir)))
 
 
 def adjacency_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round-0 contributions along every distinct link: 1.0 / distinct targets.
 
-    Runs on distinct pair rows with the source's target count attached, which
-    equals exploding each neighbour list but never builds a list for a hub.
+    Runs on distinct pair rows, which equals exploding each neighbour list but never
+    builds a list for a hub.
     """
-    graph = R.lay_out_rows(G.distinct_edges(edges_of(spark, tables_dir)))
-    return R.edge_contributions(graph, R.initial_ranks_of(graph.sources))
+    return _starting_contributions(G.distinct_edges(edges_of(spark, tables_dir)))
 
 
 def pagerank_one_round(spark: SparkSession, tables_dir: str) -> DataFrame:
