@@ -27,16 +27,25 @@ MAX_NODES = 2_000_000
 SHARED_LENGTH = 64
 
 
+def piece_scores(scores: dict[str, float]) -> dict[str, float]:
+    """Log-probabilities of pieces from the scores of a model file. A unigram model stores
+    them as they are. A merge-based model only ranks its pieces, in whole numbers; there
+    Zipf's law turns a rank into a probability, so counts are those of a unigram tokenizer
+    over the same pieces, not the model's own."""
+    if any(score != int(score) for score in scores.values()):
+        return scores
+    ranked = sorted(scores, key=lambda piece: -scores[piece])
+    return {piece: -math.log(rank + 2) for rank, piece in enumerate(ranked)}
+
+
 def load_pieces(path: str) -> dict[str, float]:
-    """Log-probabilities of a piece vocabulary file. The file ranks its pieces by how
-    common they are; Zipf's law turns a rank into a probability."""
+    """:func:`piece_scores` of a piece vocabulary file, without control and byte pieces."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     ids = range(model.get_piece_size())
     usual = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    usual.sort(key=lambda i: (-model.get_score(i), i))
-    return {model.id_to_piece(i): -math.log(rank + 2) for rank, i in enumerate(usual)}
+    return piece_scores({model.id_to_piece(i): model.get_score(i) for i in usual})
 
 
 class PrefixScores:

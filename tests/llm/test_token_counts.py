@@ -1,7 +1,7 @@
 import math
 import random
 
-from linkrank.llm.token_counts import PrefixScores, count_tokens
+from linkrank.llm.token_counts import PrefixScores, count_tokens, piece_scores
 
 PIECES = {"▁": -3.0, "▁a": -2.0, "a": -2.5, "b": -2.5, "ab": -4.0, "▁ab": -3.5, "bc": -3.0, "c": -3.5, "abc": -3.9, "é": -4.0}
 
@@ -32,3 +32,8 @@ def test_counts_of_odd_texts(spark, docs, rows):
     assert sorted(found, key=str) == sorted(wanted, key=str)
     assert count_tokens(docs.limit(0), PIECES).count() == 0
     assert math.isfinite(PrefixScores({}).byte_score)
+
+
+def test_only_ranks_are_turned_into_probabilities():
+    assert piece_scores(PIECES) == PIECES
+    assert piece_scores({"b": -1.0, "a": 0.0, "c": -1.0}) == {"a": -math.log(2), "b": -math.log(3), "c": -math.log(4)}
