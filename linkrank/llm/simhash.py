@@ -1,19 +1,21 @@
 """Near-duplicates by SimHash, with pivot tables to discard pairs.
 
-Texts are fingerprinted in one pass. Among the distinct fingerprints, two that
-differ in at most two bits agree on at least one of three bit bands, so only
-fingerprints that share a band are compared. For each the Hamming distances to a
-set of reference fingerprints (pivots) are known; by the triangle inequality a pair
-whose distances to any pivot differ by more than the limit cannot be a link. The rest
-are verified bit by bit. Links join into groups.
-
-A band value shared by very many fingerprints would give a square of pairs. There,
+Texts are fingerprinted in one pass. Cut into five blocks of bits, two distinct
+fingerprints that differ in at most two bits agree on at least three blocks, so only
+fingerprints that share three blocks are compared. These hold about 38 bits, so few
+meet that are not alike, also among billions. For each the Hamming distances to a set of
+reference fingerprints (pivots) are known; by the triangle inequality a pair whose
+distances to any pivot differ by more than the limit cannot be a link. The rest are
+verified bit by bit. Links join into groups.
+
+Three blocks shared by very many fingerprints would give a square of pairs. There,
 fingerprints are joined over midpoints instead: two lie within two bits exactly
 when some value lies within one bit of both.
 """
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections.abc import Iterator
 
@@ -30,10 +32,10 @@ from linkrank.sources.files import read_table
 SHINGLE_WORDS = 3
 HASH_SEED = 42
 MAX_BITS = 2
-# First bit and width of each band; one band more than the bits that may differ.
-BANDS = ((0, 22), (22, 21), (43, 21))
+# First bit and width of each block.
+BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 PIVOTS = 16
-# Fingerprints sharing a band value beyond which midpoints take over.
+# Fingerprints sharing three blocks beyond which midpoints take over.
 PAIRED_BUCKET = 200
 # Shingles hashed at a time, which bounds memory on very long texts.
 CHUNK = 1 << 16
@@ -80,20 +82,20 @@ def _pivot_distances(bits: Column) -> list[Column]:
     return [F.bit_count(bits.bitwiseXOR(F.lit(p))).cast("byte") for p in pivots]
 
 
+def _shared_parts(bits: Column) -> Column:
+    """The fingerprint with all but three of its blocks blanked, for every choice of three."""
+    masks = [((1 << width) - 1) << at for at, width in BLOCKS]
+    chosen = [sum(three) for three in itertools.combinations(masks, len(BLOCKS) - MAX_BITS)]
+    return F.array(*[bits.bitwiseAND(F.lit(m - (1 << 64) * (m >> 63))) for m in chosen])
+
+
 def links(prints: DataFrame, paired_bucket: int = PAIRED_BUCKET) -> DataFrame:
     """``src, dst``: links between distinct fingerprints (``bits``) of at most two
     differing bits. Every such pair is joined by a link or by a chain of links."""
     banded = prints.select(
         "bits",
         F.array(*_pivot_distances(F.col("bits"))).alias("far"),
-        F.posexplode(
-            F.array(
-                *[
-                    F.shiftrightunsigned("bits", at).bitwiseAND(F.lit((1 << width) - 1))
-                    for at, width in BANDS
-                ]
-            )
-        ).alias("band", "value"),
+        F.posexplode(_shared_parts(F.col("bits"))).alias("band", "value"),
     )
     crowded = (
         banded.groupBy("band", "value")
