@@ -1,15 +1,19 @@
 """Resharding by minimum-cost flow: equal shards with the fewest bytes moved.
 
 Old shard sizes and new capacities are a small flow problem, solved on the driver:
-bytes that stay cost nothing, bytes that move cost one each. Its solution says how
-many bytes go from each old shard to each new one. An old shard keeps its largest
+bytes that stay cost nothing, bytes that move cost one each. All moved bytes pass one
+shared node, so the problem grows with the number of shards and not with their pairs. Its
+solution says how many bytes each old shard keeps, gives away and takes. An old shard keeps its largest
 documents and hands over blocks of smaller ones, so the cuts fall close to the
 solution. Only shards that lose or gain documents are written again.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import math
+from collections import defaultdict, deque
+from collections.abc import Hashable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,38 +27,85 @@ SHARDS = 40
 ROW_BYTES = 16
 
 
-def min_cost_flow(supply: list[int], capacity: list[int], cost: np.ndarray) -> np.ndarray:
-    """Units to send from each supply to each capacity at the least total cost.
+def min_cost_flow(arcs: list[tuple], start: Hashable, end: Hashable) -> list[int]:
+    """Units sent along each of ``arcs`` (from, to, room, cost) when as much as possible
+    goes from ``start`` to ``end`` at the least total cost.
 
-    Successive shortest paths: as long as supply is left, send as much as fits along the
-    cheapest path, which may take back units sent earlier. Capacities must suffice.
+    Every pass finds the cheapest way to each node and fills all ways of that cost. Units
+    sent earlier may be taken back.
     """
-    n, m = cost.shape
-    nodes, start, end = n + m + 2, n + m, n + m + 1
-    room, price = np.zeros((nodes, nodes), np.int64), np.zeros((nodes, nodes))
-    room[start, :n], room[n : n + m, end] = supply, capacity
-    room[:n, n : n + m] = sum(supply)
-    price[:n, n : n + m], price[n : n + m, :n] = cost, -cost.T
-    while True:
-        reach, before = np.full(nodes, np.inf), np.zeros(nodes, np.int64)
-        reach[start] = 0
-        while True:
-            through = np.where(room > 0, reach[:, None] + price, np.inf)
-            better = through.min(axis=0) < reach - 1e-9
-            if not better.any():
-                break
-            before[better] = through.argmin(axis=0)[better]
-            reach[better] = through.min(axis=0)[better]
-        if np.isinf(reach[end]):
-            return room[n : n + m, :n].T
-        path = [end]
-        while path[-1] != start:
-            path.append(int(before[path[-1]]))
-        steps = list(zip(path[1:], path[:-1], strict=True))
-        amount = min(room[step] for step in steps)
-        for i, j in steps:
-            room[i, j] -= amount
-            room[j, i] += amount
+    # Each arc is followed by one that takes its units back.
+    to, room, cost = [], [], []
+    leaving = defaultdict(list)
+    for source, target, units, price in arcs:
+        leaving[source].append(len(to))
+        leaving[target].append(len(to) + 1)
+        to += [target, source]
+        room += [units, 0]
+        cost += [price, -price]
+
+    def cheapest() -> dict:
+        reach, queue = {start: 0}, deque([start])
+        while queue:
+            node = queue.popleft()
+            for arc in leaving[node]:
+                price = reach[node] + cost[arc]
+                if room[arc] and price < reach.get(to[arc], math.inf):
+                    reach[to[arc]] = price
+                    queue.append(to[arc])
+        return reach
+
+    def send(node: Hashable, most: float) -> int:
+        if node == end:
+            return most
+        passing.add(node)
+        sent = 0
+        while untried[node]:
+            arc = untried[node][-1]
+            if room[arc] and to[arc] not in passing and reach.get(to[arc]) == reach[node] + cost[arc]:
+                units = send(to[arc], min(most - sent, room[arc]))
+                room[arc] -= units
+                room[arc ^ 1] += units
+                sent += units
+                if sent == most:
+                    break
+            untried[node].pop()
+        passing.discard(node)
+        return sent
+
+    while end in (reach := cheapest()):
+        untried, passing = {node: list(leaving[node]) for node in reach}, set()
+        send(start, math.inf)
+    return room[1::2]
+
+
+def transfers(held: list[int], capacity: list[int]) -> dict[tuple[int, int], int]:
+    """Bytes that go from old shards to new ones, those that stay included, with the
+    fewest bytes moved. Shard ``i`` keeps its number; capacities must suffice."""
+    keeping = range(min(len(held), len(capacity)))
+    arcs = [
+        *[(("old", i), ("new", i), held[i], 0) for i in keeping],
+        *[(("old", i), "moved", n, 1) for i, n in enumerate(held)],
+        *[("moved", ("new", j), n, 0) for j, n in enumerate(capacity)],
+        *[("start", ("old", i), n, 0) for i, n in enumerate(held)],
+        *[(("new", j), "end", n, 0) for j, n in enumerate(capacity)],
+    ]
+    sent = min_cost_flow(arcs, "start", "end")
+    flow = {(i, i): sent[i] for i in keeping if sent[i]}
+    given, taken = sent[len(keeping) :][: len(held)], sent[len(keeping) + len(held) :][: len(capacity)]
+    # What passed the shared node is dealt out in order of the shards' numbers.
+    i = j = 0
+    while i < len(given) and j < len(taken):
+        units = min(given[i], taken[j])
+        if units:
+            flow[i, j] = flow.get((i, j), 0) + units
+        given[i] -= units
+        taken[j] -= units
+        if given[i]:
+            j += 1
+        else:
+            i += 1
+    return flow
 
 
 def text_bytes(text: Column) -> Column:
@@ -92,21 +143,23 @@ def reshard(docs: DataFrame, old_shard: Column, capacities: int = SHARDS) -> tup
     supply = [held.get(i, 0) for i in range(n_old)]
     total = sum(supply)
     room = [total // capacities + (i < total % capacities) for i in range(capacities)]
-    flow = min_cost_flow(supply, room, 1.0 - np.eye(n_old, capacities))
+    blocks = defaultdict(list)
+    for (i, j), units in transfers(supply, room).items():
+        blocks[i].append((j != i, j, units))
 
     # The byte ranges of every old shard: first what stays, then the blocks that go.
     ends, begun = [], 0
     for i in range(n_old):
         at = begun
-        for j in sorted(np.flatnonzero(flow[i]).tolist(), key=lambda j: (j != i, j)):
-            at += int(flow[i, j])
+        for _, j, units in sorted(blocks[i]):
+            at += units
             ends.append((i, j, at))
         begun += supply[i]
     spark = docs.sparkSession
     ranges = spark.createDataFrame(ends, "_of int, _to int, _end long")
     lists = ranges.groupBy("_of").agg(F.array_sort(F.collect_list(F.struct("_end", "_to"))).alias("_ends"))
     ordered = running_totals(narrow, [F.col("_old"), F.col("_place")], {"_at": -F.col("_place.bytes")})
-    # At most old times new shards, a few thousand rows.
+    # About as many rows as there are old and new shards together.
     found = (
         ordered.join(F.broadcast(lists), F.col("_old") == F.col("_of"))
         .withColumn("_to", F.expr("filter(_ends, e -> e._end > _at - _place.bytes div 2)[0]._to"))

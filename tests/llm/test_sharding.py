@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from linkrank.llm.sharding import min_cost_flow, reshard, rewrite_shards
+from linkrank.llm.sharding import min_cost_flow, reshard, rewrite_shards, transfers
 
 
 def test_flow_costs_as_little_as_the_best_of_all():
@@ -15,7 +15,10 @@ def test_flow_costs_as_little_as_the_best_of_all():
         if sum(supply) > sum(capacity):
             continue
         cost = rng.integers(0, 5, (3, 3)).astype(float)
-        flow = min_cost_flow(supply, capacity, cost)
+        pairs = list(itertools.product(range(3), range(3)))
+        arcs = [(f"old{i}", f"new{j}", sum(supply), int(cost[i, j])) for i, j in pairs]
+        arcs += [("start", f"old{i}", supply[i], 0) for i in range(3)] + [(f"new{j}", "end", capacity[j], 0) for j in range(3)]
+        flow = np.array(min_cost_flow(arcs, "start", "end")[:9]).reshape(3, 3)
         assert flow.sum(axis=1).tolist() == supply and (flow.sum(axis=0) <= capacity).all()
         units = [i for i, n in enumerate(supply) for _ in range(n)]
         best = min(
@@ -24,6 +27,23 @@ def test_flow_costs_as_little_as_the_best_of_all():
         assert (flow * cost).sum() == best
 
 
+def test_thousands_of_shards_move_as_little_as_possible():
+    rng = np.random.default_rng(1)
+    for n_old, n_new in ((2000, 2100), (2100, 2000), (1, 3), (3, 1)):
+        held = rng.integers(0, 10**9, n_old).tolist()
+        held[0] = sum(held) // 2
+        total = sum(held)
+        room = [total // n_new + (j < total % n_new) for j in range(n_new)]
+        flow = transfers(held, room)
+        given, taken = [0] * n_old, [0] * n_new
+        for (i, j), units in flow.items():
+            given[i] += units
+            taken[j] += units
+        assert given == held and taken == room and len(flow) <= 2 * (n_old + n_new)
+        # No shard can keep more than it has or may have.
+        assert sum(n for (i, j), n in flow.items() if i == j) == sum(map(min, held, room))
+
+
 def test_shards_are_equal_and_nothing_is_lost(spark, docs, rows):
     small = docs.where("text is null or length(text) < 20000")
     kept = [r for r in rows if len(r[1] or "") < 20000]
