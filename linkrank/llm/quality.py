@@ -57,8 +57,8 @@ def index_vectors() -> np.ndarray:
 
 
 def _sum_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, index = WordRows(), index_vectors()
-    sums = np.zeros((ROWS, WIDTH))
+    rows, index = WordRows(), np.vstack([index_vectors(), np.zeros((1, WIDTH), np.float32)])
+    sums = np.zeros((ROWS + 1, WIDTH))
 
     def add(ids: np.ndarray) -> None:
         near = np.zeros((len(ids), WIDTH), np.float32)
@@ -70,20 +70,22 @@ def _sum_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         first = np.flatnonzero(np.diff(ids[order], prepend=-1))
         sums[ids[order[first]]] += np.add.reduceat(near[order], first, axis=0)
 
+    # Between texts lie places without a word, so only words of one text are neighbours.
+    gap = np.full(NEIGHBOURS, ROWS, np.int32)
     held: list[np.ndarray] = []
+    size = 0
     for batch in batches:
         for text in batch.column(0):
             ids = rows.of(text.as_py())
-            # A gap of one row between documents would cost more than the few pairs
-            # of words that become neighbours across their border.
-            held.append(ids)
-            if sum(map(len, held[-64:])) >= CHUNK or len(held) >= 64:
-                joined = np.concatenate(held)
-                for at in range(0, len(joined), CHUNK):
-                    add(joined[at : at + CHUNK])
-                held = []
-    if held and sum(map(len, held)):
+            for at in range(0, len(ids), CHUNK):
+                held += [ids[at : at + CHUNK], gap]
+                size += len(held[-2])
+                if size >= CHUNK:
+                    add(np.concatenate(held))
+                    held, size = [], 0
+    if held:
         add(np.concatenate(held))
+    sums = sums[:ROWS]
     used = np.flatnonzero(sums.any(axis=1))
     yield pa.record_batch(
         [pa.array(used, pa.int32()), *[pa.array(sums[used, i]) for i in range(WIDTH)]],

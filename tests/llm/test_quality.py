@@ -3,7 +3,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from linkrank.llm.quality import document_quality, drop_low_quality, fit_quality, quality_scores, train
+from linkrank.llm.quality import document_quality, drop_low_quality, fit_quality, quality_scores, train, word_vectors
 from linkrank.sources.files import read_table
 
 
@@ -37,6 +37,11 @@ def test_odd_rows_are_scored(spark, docs, rows, tmp_path):
     assert kept.columns == docs.columns and 0 < kept.count() <= len(rows)
 
 
+def test_word_vectors_do_not_depend_on_the_split(docs):
+    texts = docs.where("length(text) < 20000")
+    assert (word_vectors(texts.coalesce(1)) == word_vectors(texts.repartition(7))).all()
+
+
 def test_network_learns_a_curved_border():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(2000, 4))
