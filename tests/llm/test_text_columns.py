@@ -1,9 +1,13 @@
-"""Operators made of column functions alone: chat formatting, URL lists, fingerprints."""
+"""Operators on columns of texts: chat formatting, URL lists, fingerprints."""
 
+import itertools
+from collections import Counter
 from datetime import datetime
 
+import numpy as np
+
 from linkrank.llm.chat import format_conversations, formatted, read_turns, trained_text, transcript_digests
-from linkrank.llm.fingerprints import likeness, text_fingerprints
+from linkrank.llm.fingerprints import SAMPLES, WordDraws, likeness, text_fingerprints
 from linkrank.llm.url_lists import judge_captures, validity_intervals
 
 
@@ -87,3 +91,31 @@ def test_fingerprints_are_close_without_further_settings(spark):
     pairs = spark.createDataFrame([(prints[i], prints[i + 1]) for i in range(0, len(texts), 2)], "a string, b string")
     off = [r[0] - 2 / 3 for r in pairs.select(likeness(pairs.a, pairs.b)).collect()]
     assert (sum(x * x for x in off) / len(off)) ** 0.5 < 0.055
+
+
+def test_fingerprints_equal_a_plain_version(spark, docs, rows):
+    draws = WordDraws(SAMPLES)
+
+    def plain(text):
+        counts = Counter((text or "").encode().split())
+        least = [(np.inf, 0)] * SAMPLES
+        for word, n in counts.items():
+            at = draws.places_of([word])[0]
+            for k in range(SAMPLES):
+                r, b = draws.r[at, k], draws.b[at, k]
+                t = np.floor(np.log(np.float32(n)) / r + b)
+                least[k] = min(least[k], (draws.log_c[at, k] - r * (t - b + 1), (word, t)))
+        return [pair for _, pair in least] if counts else []
+
+    short = [i for i, r in enumerate(rows) if len(r[1] or "") < 500]
+    texts = [rows[i][1] for i in short] + ["b a a", "a b a", "a a a b"]
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
+    found = {r.id: r.fingerprint for r in text_fingerprints(table, "id", "text").collect()}
+    parts = [[found[i][4 * k : 4 * k + 4] for k in range(len(found[i]) // 4)] for i in range(len(texts))]
+    pairs = [plain(text) for text in texts]
+    assert [len(p) for p in parts] == [len(p) for p in pairs]
+    for i, j in itertools.combinations([i for i, p in enumerate(pairs) if p], 2):
+        chance = sum((a == b) != (x == y) for a, b, x, y in zip(parts[i], parts[j], pairs[i], pairs[j], strict=True))
+        assert chance <= 2
+    assert text_fingerprints(docs, "doc_id", "text").count() == len(rows)
+    assert text_fingerprints(docs.limit(0), "doc_id", "text").count() == 0
