@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import algorithms as A
-from linkrank.operators import cohesion, distances, misspellings
+from linkrank.operators import centrality, cohesion, distances, misspellings
 from linkrank.operators.walks import top_pages_by_walks
 from linkrank.plans.edge_jobs import edges_of
 
@@ -71,6 +71,16 @@ def bridge_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohesion.bridge_links(edges_of(spark, tables_dir))
 
 
+def densest_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of pages with most links per page among themselves, as link farms have."""
+    return cohesion.densest_group(edges_of(spark, tables_dir))
+
+
+def path_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the ways through the wiki leads through each page."""
+    return centrality.path_centrality(edges_of(spark, tables_dir))
+
+
 def approx_pagerank_walks(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most important pages by random-walk PageRank estimates."""
     return top_pages_by_walks(edges_of(spark, tables_dir), k)
