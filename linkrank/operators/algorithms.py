@@ -62,6 +62,12 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- components
 
 
+def _contents(pairs: DataFrame) -> tuple:
+    """A short value that differs between sets of pairs: their number and two sums of hashes."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), "a", "b").cast("decimal(20,0)")) for seed in (0, 1)]
+    return tuple(pairs.agg(F.count(F.lit(1)), *sums).first())
+
+
 def weakly_connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``page, component``: the smallest title of each page's undirected component.
 
@@ -72,6 +78,7 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int | None = None)
     """
     pairs = undirected_pairs(edges).checkpoint(eager=True)
     threshold = _threshold(pairs)
+    contents = _contents(pairs)
     for _ in _rounds("weak components", max_rounds):
         # Large star: link every larger neighbour of u to u's smallest neighbour.
         both = both_ways(pairs)
@@ -95,9 +102,8 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int | None = None)
             .distinct()
             .checkpoint(eager=True)
         )
-        changed = star.exceptAll(pairs).isEmpty() and pairs.exceptAll(star).isEmpty()
-        pairs = star
-        if changed:
+        before, contents, pairs = contents, _contents(star), star
+        if contents == before:
             break
     roots = pairs.groupBy(F.col("b").alias("page")).agg(F.min("a").alias("m"))
     pages = pages_of(edges)
@@ -290,26 +296,35 @@ def hits(edges: DataFrame, rounds: int = 20, rescale_every: int = 5) -> DataFram
 # ------------------------------------------------------------ communities
 
 
-def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
-    """``page, community``: synchronous label propagation on the undirected
-    graph. Every page starts with its own title; each round it takes the label
-    most frequent among its neighbours (ties to the smallest label). Counting
-    labels is a partial aggregate per (page, label), so hubs stay spread."""
+def label_propagation(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``page, community``: label propagation on the undirected graph until it settles, when
+    no other label is more frequent among a page's neighbours than its own.
+
+    Every page starts with its own title and takes the label most frequent among its
+    neighbours (ties to the smallest label) if its own is rarer there. A hash picks half of
+    the pages to move in each round, as neighbours that move at once can swap labels for
+    ever. Counting labels is a partial aggregate per (page, label), so hubs stay spread.
+    """
     both = both_ways(undirected_pairs(edges)).select(F.col("v").alias("src"), F.col("u").alias("dst"))
     graph = R.prepare_graph(both, distinct=True)
-    labels = pages_of(edges).select("page", F.col("page").alias("label"))
-    for round_no in range(1, rounds + 1):
+    labels = pages_of(edges).select("page", F.col("page").alias("label")).checkpoint(eager=True)
+    for round_no in _rounds("communities", max_rounds):
         counts = (
             R.push_along(graph, labels, "label", weighted=False)
-            .groupBy(F.col("page").alias("u"), "label")
+            .groupBy("page", "label")
             .agg(F.count(F.lit(1)).alias("n"))
+            .checkpoint(eager=True)
         )
-        best = counts.groupBy("u").agg(F.min(F.struct((-F.col("n")).alias("k"), "label")).alias("b"))
-        new = labels.join(
-            best.select(F.col("u").alias("page"), F.col("b.label").alias("new")), "page", "left"
-        ).select("page", F.coalesce("new", "label").alias("label"))
-        labels = _cut(new, round_no, 2)
-    labels = labels.checkpoint(eager=True)
+        best = counts.groupBy("page").agg(F.min(F.struct((-F.col("n")).alias("k"), "label")).alias("best"))
+        rated = labels.join(counts, ["page", "label"], "left").join(best, "page", "left")
+        restless = F.coalesce(-F.col("best.k") > F.coalesce("n", F.lit(0)), F.lit(False))
+        turn = F.pmod(F.xxhash64("page", F.lit(round_no)), F.lit(2)) == 0
+        new = rated.select(
+            "page", F.when(restless & turn, F.col("best.label")).otherwise(F.col("label")).alias("label"), restless.alias("restless")
+        ).checkpoint(eager=True)
+        labels = new.select("page", "label")
+        if new.where("restless").isEmpty():
+            break
     graph.release()
     return labels.withColumnRenamed("label", "community")
 
@@ -415,12 +430,10 @@ def _links_within(links: DataFrame, pages: DataFrame, threshold: int) -> DataFra
 
 def _propagate_min(links: DataFrame, labels: DataFrame, max_rounds: int | None) -> DataFrame:
     """``page, c``: least label reaching each page along ``links`` (src -> dst)."""
+    graph = R.prepare_graph(links, distinct=True)
     for _ in _rounds("colours", max_rounds):
-        pushed = links.join(labels.withColumnRenamed("page", "src"), "src").select(
-            F.col("dst").alias("page"), "c"
-        )
         new = (
-            labels.unionByName(pushed)
+            labels.unionByName(R.push_along(graph, labels, "c", weighted=False))
             .groupBy("page")
             .agg(F.min("c").alias("c"))
             .checkpoint(eager=True)
@@ -431,6 +444,7 @@ def _propagate_min(links: DataFrame, labels: DataFrame, max_rounds: int | None)
         labels = new
         if not changed:
             break
+    graph.release()
     return labels
 
 
@@ -461,22 +475,20 @@ def strongly_connected_components(edges: DataFrame, max_rounds: int | None = Non
         if left.isEmpty():
             break
         colours = _propagate_min(inside, left.select("page", F.col("page").alias("c")), max_rounds)
-        # Backward search from each root, staying inside its colour.
+        # Backward search from each root, over the links that stay inside its colour.
         member = colours.where(F.col("page") == F.col("c")).select("page", "c")
-        back = inside.join(colours.withColumnRenamed("page", "src"), "src").join(
-            colours.select(F.col("page").alias("dst"), F.col("c").alias("cd")), "dst"
-        ).where(F.col("c") == F.col("cd")).select("src", "dst", "c").checkpoint(eager=True)
+        coloured = inside
+        for end, other in (("src", "dst"), ("dst", "src")):
+            of_end = colours.select(F.col("page").alias(end), F.col("c").alias(f"c_{end}"))
+            coloured = skew.join_per_key(coloured, of_end, end, threshold, [other], counted=inside)
+        back = coloured.where("c_src = c_dst").select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        graph, newest = R.prepare_graph(back, distinct=True), member
         for _ in _rounds("strong components", max_rounds):
-            found = (
-                back.join(member.select(F.col("page").alias("dst"), "c"), ["dst", "c"])
-                .select(F.col("src").alias("page"), "c")
-                .join(member, "page", "left_anti")
-                .distinct()
-                .checkpoint(eager=True)
-            )
-            if found.isEmpty():
+            newest = R.push_along(graph, newest, "c", weighted=False).distinct().join(member, "page", "left_anti").checkpoint(eager=True)
+            if newest.isEmpty():
                 break
-            member = member.unionByName(found).checkpoint(eager=True)
+            member = member.unionByName(newest).checkpoint(eager=True)
+        graph.release()
         member = member.withColumnRenamed("c", "component")
         done = member if done is None else done.unionByName(member)
         done = done.checkpoint(eager=True)

@@ -24,7 +24,7 @@ resumes from the last complete round and gives the same result.
 from __future__ import annotations
 
 import posixpath
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -120,6 +120,22 @@ def prepare_graph(
     return RankGraph(links=links, degrees=degrees, hot=hot, n_pairs=n_pairs)
 
 
+def store_graph(graph: RankGraph, table: str, path: str) -> RankGraph:
+    """``graph`` with its links kept in the bucketed table ``table``, whose files lie in
+    ``path``, and no longer in the executors.
+
+    The buckets are those of the layout, as many as the session's shuffle has partitions, so
+    joins on :attr:`RankGraph.keys` read the table without a shuffle. Lost executors cost
+    nothing: the links are read again, not laid out again.
+    """
+    spark = graph.links.sparkSession
+    n_buckets = shuffle_partitions(spark)
+    laid_out = graph.links.repartition(n_buckets, *graph.keys)
+    laid_out.write.bucketBy(n_buckets, *graph.keys).sortBy(*graph.keys).option("path", path).saveAsTable(table)
+    graph.links.unpersist()
+    return replace(graph, links=spark.table(table))
+
+
 def initial_ranks_of(sources: DataFrame) -> DataFrame:
     """Round 0: rank 1.0 for every page with an out-link (not divided by the page count)."""
     return sources.select("page", F.lit(1.0).alias("rank"))

@@ -122,6 +122,25 @@ def resolve_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_edges(spark, path)
 
 
+def release_rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``page, rank_old, rank_new``: every page's rank in the stored release and in the one
+    that the dump holds; null where a release does not rank it.
+
+    Redirects are followed in both, so that a renamed page is not taken for a lost one. Both
+    releases are stored as edge tables and ranked from these.
+    """
+    lines = dump_lines(spark, tables_dir)
+    finals = redirects.final_pages(redirects.redirects_of(lines)).checkpoint()
+    folder = dataset_dir(spark, tables_dir, "release_rank_report")
+    dumped = extract_to_table(lines, f"{folder}/extracted")
+    ranks = {}
+    for release, edges in (("old", read_table(spark, tables_dir, EDGES)), ("new", dumped)):
+        path = f"{folder}/{release}"
+        write_edges(redirects.resolve_links(edges, finals), path)
+        ranks[release] = R.pagerank(read_edges(spark, path)).withColumnRenamed("rank", f"rank_{release}")
+    return ranks["old"].join(ranks["new"], "page", "full_outer")
+
+
 # ------------------------------------------------------------------- sampling
 
 
@@ -311,6 +330,12 @@ SELECT coalesce(s.page, src) AS src, coalesce(d.page, dst) AS dst
 FROM wiki_links LEFT JOIN finals s ON s.title = src LEFT JOIN finals d ON d.title = dst
 WHERE src IS NOT NULL AND dst IS NOT NULL
 """
+_OLD_RANKS = pagerank_sql().replace("FROM wiki_links", f"FROM ({RESOLVE_REDIRECTS_SQL})")
+_NEW_LINKS = RESOLVE_REDIRECTS_SQL.replace("FROM wiki_links", f"FROM ({EXTRACT_LINKS_SQL}) new_links")
+_NEW_RANKS = pagerank_sql().replace("FROM wiki_links", f"FROM ({_NEW_LINKS})")
+RELEASE_RANK_REPORT_SQL = f"""
+SELECT page, o.rank AS rank_old, n.rank AS rank_new FROM ({_OLD_RANKS}) o FULL OUTER JOIN ({_NEW_RANKS}) n USING (page)
+"""
 TRIPLES_TO_EDGES_SQL = (
     f"SELECT {_TITLE.format('src_url')} AS src, {_TITLE.format('dst_url')} AS dst "
     "FROM link_triples WHERE contains(predicate, 'wikiPageWikiLink')"

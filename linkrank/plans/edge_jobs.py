@@ -7,6 +7,8 @@ exactly, byte for byte.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from linkrank.operators import numbering
 from linkrank.operators import ranking as R
 from linkrank.operators import skew
 from linkrank.plans.common import report
-from linkrank.session import dataset_dir
+from linkrank.session import dataset_dir, run_dir
 from linkrank.sources.files import check_edge_schema, read_table, write_edges
 
 EDGES = "wiki_links"
@@ -95,11 +97,24 @@ def edge_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = G.link_multiplicity(edges_of(spark, tables_dir)).select("src", "dst", "n_links")
     degrees = links.groupBy("src").agg(F.sum("n_links").alias("out_degree"))
     path = dataset_dir(spark, tables_dir, "edge_table_compaction", "links")
-    laid_out = links.join(degrees, "src").repartitionByRange("src", "dst").sortWithinPartitions("src", "dst")
+    rated = skew.join_per_key(links, degrees, "src", skew.split_threshold(links.count()), ["dst"])
+    laid_out = rated.select("src", "dst", "n_links", "out_degree").repartitionByRange("src", "dst").sortWithinPartitions("src", "dst")
     laid_out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def bucketed_edge_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks after one round, read off a bucketed table of weighted links.
+
+    The table is laid out for ranking once. Rounds, and later sessions, join it with the
+    ranks where it lies, so that only the ranks move.
+    """
+    path = run_dir(spark, "bucketed_edge_table", "links")
+    graph = R.store_graph(R.prepare_graph(edges_of(spark, tables_dir)), f"links_{posixpath.basename(path)}", path)
+    report("bucketed_edge_table", links=path)
+    return R.rank_round(graph, R.initial_ranks_of(graph.sources))
+
+
 def numbered_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The links with page numbers for titles, so that ranking rounds and outside tools
     handle small keys. Stored with the page table, which turns the numbers back to titles."""

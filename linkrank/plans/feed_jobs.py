@@ -24,6 +24,7 @@ from linkrank.operators.releases import link_periods
 from linkrank.operators.residual_ranks import normalised, stationary_weights, update_weights
 from linkrank.plans.common import input_fingerprint, report
 from linkrank.plans.edge_jobs import edges_of
+from linkrank.plans.rank_jobs import pagerank_sql
 from linkrank.session import dataset_dir, job_dir
 from linkrank.sources.files import write_edges
 from linkrank.streaming import changes as C
@@ -137,6 +138,26 @@ def ranks_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.pagerank(merged, distinct=True, state_dir=job_dir(spark, "ranks_after_changes", key))
 
 
+def rank_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``day, page, rank``: the distinct-link ranking at the end of every UTC day with edits.
+
+    Each link is copied to the days on which it existed, with the day in front of both
+    titles. The days are then separate parts of one graph, so ten rounds rank all of them.
+    """
+    edits = valid_changes(spark, tables_dir)
+    periods = link_periods(edges_of(spark, tables_dir), edits)
+    # One value for each day of the feed.
+    days = [row.day for row in edits.select(utc_day("changed_at").alias("day")).distinct().orderBy("day").collect()]
+    began, ended = utc_day("valid_from"), utc_day("valid_to")
+    alive = lambda day: (began.isNull() | (day >= began)) & (ended.isNull() | (day < ended))
+    on_days = F.filter(F.array(*map(F.lit, days)).cast("array<date>"), alive)
+    daily = periods.select("src", "dst", F.explode(on_days).alias("day"))
+    path = dataset_dir(spark, tables_dir, "rank_timeline", "edges")
+    write_edges(daily.select(*[F.concat(F.col("day").cast("string"), end).alias(end) for end in ("src", "dst")]), path)
+    ranks = R.pagerank(spark.read.parquet(path), distinct=True)
+    return ranks.select(F.left("page", F.lit(10)).cast("date").alias("day"), F.expr("substring(page, 11)").alias("page"), "rank")
+
+
 def incremental_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published stationary ranks, kept current with the feed.
 
@@ -317,10 +338,21 @@ SELECT CAST(row_number() OVER (ORDER BY n_edits DESC, src ASC, dst ASC) AS INTEG
 
 
 def _ranks_after_changes_sql() -> str:
-    from linkrank.plans.rank_jobs import pagerank_sql
-
     ranks = pagerank_sql(distinct=True)
     return ranks.replace("FROM wiki_links", f"FROM ({MERGE_LINK_CHANGES_SQL})", 1)
 
 
 RANKS_AFTER_CHANGES_SQL = _ranks_after_changes_sql()
+
+
+def _rank_timeline_sql() -> str:
+    """Reference SQL: the ranking of each day's links, with the day in front of the titles."""
+    daily = f"""
+SELECT strftime(day, '%Y-%m-%d') || src AS src, strftime(day, '%Y-%m-%d') || dst AS dst FROM ({LINK_HISTORY_SQL})
+JOIN (SELECT DISTINCT CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day FROM ({_VALID})) ON
+  coalesce(CAST(valid_from AT TIME ZONE 'UTC' AS DATE) <= day, true) AND coalesce(CAST(valid_to AT TIME ZONE 'UTC' AS DATE) > day, true)"""
+    ranks = pagerank_sql(distinct=True).replace("FROM wiki_links", f"FROM ({daily})", 1)
+    return f"SELECT CAST(page[:10] AS DATE) AS day, page[11:] AS page, rank FROM ({ranks})"
+
+
+RANK_TIMELINE_SQL = _rank_timeline_sql()

@@ -6,6 +6,7 @@ import itertools
 import duckdb
 import pytest
 
+from linkrank.operators import algorithms as A
 from linkrank.plans import algorithm_jobs as J
 
 
@@ -183,6 +184,15 @@ def test_label_propagation_is_within_components(spark, sf001):
     assert all(itertools.islice(by_label, 1))
 
 
+def test_communities_settle_on_close_groups(edges):
+    # Two groups in which all know each other, with one link between them, and a loose pair.
+    groups = [[(f"{g}{i}", f"{g}{j}") for i in range(6) for j in range(i)] for g in "ab"]
+    links = [*groups[0], *groups[1], ("a0", "b0"), ("x", "y"), ("lone", "lone")]
+    found = {r.page: r.community for r in A.label_propagation(edges(links)).collect()}
+    assert len({found[f"a{i}"] for i in range(6)}) == len({found[f"b{i}"] for i in range(6)}) == 1
+    assert len(set(found.values())) == 4 and found["x"] == found["y"]
+
+
 def _tarjan(links):
     out = collections.defaultdict(set)
     nodes = set()
