@@ -22,7 +22,7 @@ def test_titles_never_share_a_key(spark, edges, monkeypatch):
     assert {r.page for r in named.collect()} == {"A", "B", "C", ""}
 
 
-@pytest.mark.parametrize("rank", [A.pagerank_normalized])
+@pytest.mark.parametrize("rank", [A.pagerank_normalized, R.pagerank])
 def test_rounds_move_numbers(spark, edges, monkeypatch, rank):
     laid_out, prepare = [], R.prepare_graph
     monkeypatch.setattr(R, "prepare_graph", lambda links, **how: laid_out.append(dict(links.dtypes)) or prepare(links, **how))
