@@ -28,3 +28,13 @@ def test_rounds_move_numbers(spark, edges, monkeypatch, rank):
     monkeypatch.setattr(R, "prepare_graph", lambda links, **how: laid_out.append(dict(links.dtypes)) or prepare(links, **how))
     assert {r.page for r in rank(edges(LINKS)).collect()} == {"A", "B", "C", ""}
     assert laid_out == [{"src": "bigint", "dst": "bigint"}]
+
+
+def test_only_changed_cores_are_sent(spark, edges, monkeypatch):
+    # A chain behind a triangle: its estimates fall one page at a time.
+    rows = [("A", "B"), ("B", "C"), ("C", "A"), ("C", "p0")] + [(f"p{i}", f"p{i + 1}") for i in range(5)]
+    senders, push = [], R.push_along
+    monkeypatch.setattr(R, "push_along", lambda graph, values, *a, **b: senders.append(values.count()) or push(graph, values, *a, **b))
+    cores = {r.page: r.core for r in A.k_core(edges(rows)).collect()}
+    assert cores == {p: 2 for p in "ABC"} | {f"p{i}": 1 for i in range(6)}
+    assert senders[0] == 9 and max(senders[1:]) <= 2
