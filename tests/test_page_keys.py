@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import algorithms as A
 from linkrank.operators import page_keys as K
 from linkrank.operators import ranking as R
+from linkrank.operators.cohesion import bridge_links
 
 LINKS = [("A", "B"), ("B", "C"), ("C", "A"), ("A", "C"), ("C", ""), ("", "A"), ("A", None)]
 
@@ -38,3 +39,13 @@ def test_only_changed_cores_are_sent(spark, edges, monkeypatch):
     cores = {r.page: r.core for r in A.k_core(edges(rows)).collect()}
     assert cores == {p: 2 for p in "ABC"} | {f"p{i}": 1 for i in range(6)}
     assert senders[0] == 9 and max(senders[1:]) <= 2
+
+
+@pytest.mark.parametrize("algorithm", [A.label_propagation])
+def test_links_are_laid_out_as_numbers(spark, edges, monkeypatch, algorithm):
+    seen = []
+    for module, name in ((R, "prepare_graph"), (A, "undirected_pairs")):
+        used = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda links, *a, used=used, **how: seen.append(dict(links.dtypes)) or used(links, *a, **how))
+    algorithm(edges(LINKS)).collect()
+    assert seen and all(set(types.values()) == {"bigint"} for types in seen)
