@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.ordering import join_per_key
-from linkrank.operators.algorithms import weakly_connected_components
+from linkrank.operators.algorithms import components_of_keys
 from linkrank.sources.files import read_table
 
 SHINGLE_WORDS = 3
@@ -135,7 +135,7 @@ def links(prints: DataFrame, paired_bucket: int = PAIRED_BUCKET) -> DataFrame:
 def fingerprint_groups(hashed: DataFrame) -> DataFrame:
     """``bits, component``: each distinct fingerprint and the smallest one its links reach."""
     prints = hashed.select("bits").distinct().checkpoint()
-    components = weakly_connected_components(links(prints).checkpoint()).withColumnRenamed("page", "bits")
+    components = components_of_keys(links(prints).checkpoint()).withColumnRenamed("page", "bits")
     return prints.join(components, "bits", "left").select("bits", F.coalesce("component", "bits").alias("component"))
 
 

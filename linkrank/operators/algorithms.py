@@ -71,7 +71,14 @@ def _contents(pairs: DataFrame) -> tuple:
 
 
 def weakly_connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """``page, component``: the smallest title of each page's undirected component.
+    """``page, component``: the smallest title of each page's undirected component."""
+    keys = page_keys(edges)
+    return keys.named_groups(components_of_keys(keys.of_links(edges), max_rounds))
+
+
+def components_of_keys(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``page, component``: the smallest key of each page's undirected component, for links
+    between keys of any type with an order.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) shrink
     every component to a star around its smallest page in O(log^2 n) rounds;
