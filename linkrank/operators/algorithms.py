@@ -456,20 +456,16 @@ def _links_within(links: DataFrame, pages: DataFrame, threshold: int) -> DataFra
 
 
 def _propagate_min(links: DataFrame, labels: DataFrame, max_rounds: int | None) -> DataFrame:
-    """``page, c``: least label reaching each page along ``links`` (src -> dst)."""
+    """``page, c``: least label reaching each page along ``links`` (src -> dst). Every page of
+    the links has a label; only labels that have changed are sent on."""
     graph = R.prepare_graph(links, distinct=True)
+    changed = labels
     for _ in _rounds("colours", max_rounds):
-        new = (
-            labels.unionByName(R.push_along(graph, labels, "c", weighted=False))
-            .groupBy("page")
-            .agg(F.min("c").alias("c"))
-            .checkpoint(eager=True)
-        )
-        changed = not new.join(labels.withColumnRenamed("c", "old"), "page").where(
-            F.col("c") != F.col("old")
-        ).isEmpty()
-        labels = new
-        if not changed:
+        arrived = R.push_along(graph, changed, "c", weighted=False)
+        held = labels.select("page", "c", F.col("c").alias("was"))
+        new = held.unionByName(arrived, allowMissingColumns=True).groupBy("page").agg(F.min("c").alias("c"), F.min("was").alias("was")).checkpoint()
+        labels, changed = new.select("page", "c"), new.where("c <> was").select("page", "c")
+        if changed.isEmpty():
             break
     graph.release()
     return labels
@@ -479,25 +475,26 @@ def strongly_connected_components(edges: DataFrame, max_rounds: int | None = Non
     """``page, component, component_size``: component = smallest title of the
     page's strongly connected component.
 
-    Colouring (Orzan, 2004): every remaining page takes the least title that
-    reaches it; the page whose own title is its colour is a root, and the
+    Colouring (Orzan, 2004): every remaining page takes the least page number that
+    reaches it; the page whose own number is its colour is a root, and the
     pages of that colour that reach the root backwards form the root's
     component. Those pages are removed and the rest is coloured again. Pages without
     a link in or out are components of their own and are taken off before.
     """
-    links = G.distinct_edges(edges).where(F.col("src") != F.col("dst")).checkpoint(eager=True)
+    keys = page_keys(edges)
+    links = G.distinct_edges(keys.of_links(edges)).where(F.col("src") != F.col("dst")).checkpoint(eager=True)
     threshold = _threshold(links)
-    left = pages_of(edges).checkpoint(eager=True)
+    left = keys.titles.select("page")
     done = None
     while not left.isEmpty():
         inside = _links_within(links, left, threshold)
         for _ in _rounds("trimmed pages", max_rounds):
             both = inside.select(F.col("src").alias("page")).intersect(inside.select(F.col("dst").alias("page")))
             both = both.checkpoint(eager=True)
-            single = left.join(both, "page", "left_anti").select("page", F.col("page").alias("component"))
+            single = left.join(both, "page", "left_anti").select("page", F.col("page").alias("component")).checkpoint()
             if single.isEmpty():
                 break
-            done = (single if done is None else done.unionByName(single)).checkpoint(eager=True)
+            done = single if done is None else done.unionByName(single)
             left, inside = both, _links_within(inside, both, threshold)
         if left.isEmpty():
             break
@@ -514,15 +511,15 @@ def strongly_connected_components(edges: DataFrame, max_rounds: int | None = Non
             newest = R.push_along(graph, newest, "c", weighted=False).distinct().join(member, "page", "left_anti").checkpoint(eager=True)
             if newest.isEmpty():
                 break
-            member = member.unionByName(newest).checkpoint(eager=True)
+            member = member.unionByName(newest)
         graph.release()
-        member = member.withColumnRenamed("c", "component")
+        member = member.withColumnRenamed("c", "component").checkpoint()
         done = member if done is None else done.unionByName(member)
-        done = done.checkpoint(eager=True)
         left = left.join(member, "page", "left_anti").checkpoint(eager=True)
     if done is None:
         return edges.sparkSession.createDataFrame(
             [], "page string, component string, component_size bigint"
         )
-    sizes = done.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return done.join(sizes, "component").select("page", "component", "component_size")
+    named = keys.named_groups(done).checkpoint()
+    sizes = named.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return named.join(sizes, "component").select("page", "component", "component_size")
