@@ -260,12 +260,13 @@ def hits(edges: DataFrame, rounds: int = 20, rescale_every: int = 5) -> DataFram
     other rounds run with no action. Pages without in-links (or out-links)
     drop out of the sums and come back with 0 at the end.
     """
-    forward = R.prepare_graph(edges, distinct=True)
-    links = G.usable_links(edges)
+    keys = page_keys(edges)
+    links = keys.of_links(edges)
+    forward = R.prepare_graph(links, distinct=True)
     backward = R.prepare_graph(
         links.select(F.col("dst").alias("src"), F.col("src").alias("dst")), distinct=True
     )
-    pages = pages_of(edges).checkpoint(eager=True)
+    pages = keys.titles.select("page")
     hub = pages.select("page", F.lit(1.0).alias("hub"))
     auth = pages.select("page", F.lit(1.0).alias("authority"))
 
@@ -291,7 +292,7 @@ def hits(edges: DataFrame, rounds: int = 20, rescale_every: int = 5) -> DataFram
             hub = unit(hub, "hub")
     forward.release()
     backward.release()
-    return (
+    return keys.named(
         pages.join(hub, "page", "left")
         .join(auth, "page", "left")
         .select(
