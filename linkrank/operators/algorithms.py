@@ -211,8 +211,9 @@ def pagerank_of_all_pages(
     The ranking of :func:`linkrank.operators.ranking.pagerank` drops pages that receive
     nothing; here they hold ``1 - damping`` and pass it on. Repeated links weigh.
     """
-    graph = R.prepare_graph(edges)
-    pages = pages_of(edges).checkpoint(eager=True)
+    keys = page_keys(edges)
+    graph = R.prepare_graph(keys.of_links(edges))
+    pages = keys.titles.select("page")
     ranks = pages.select("page", F.lit(1.0).alias("rank"))
     for round_no in range(1, rounds + 1):
         inflow = R.push_along(graph, ranks, "rank").select("page", (F.col("rank") * F.lit(damping)).alias("rank"))
@@ -221,7 +222,7 @@ def pagerank_of_all_pages(
         if round_no % 5 == 0 or round_no == rounds:
             ranks = ranks.checkpoint(eager=True)
     graph.release()
-    return ranks
+    return keys.named(ranks)
 
 
 def pagerank_normalized(edges: DataFrame, damping: float = 0.85) -> DataFrame:

@@ -41,7 +41,7 @@ def test_only_changed_cores_are_sent(spark, edges, monkeypatch):
     assert senders[0] == 9 and max(senders[1:]) <= 2
 
 
-@pytest.mark.parametrize("algorithm", [A.label_propagation, A.weakly_connected_components, bridge_links, A.strongly_connected_components, A.hits])
+@pytest.mark.parametrize("algorithm", [A.label_propagation, A.weakly_connected_components, bridge_links, A.strongly_connected_components, A.hits, A.pagerank_of_all_pages])
 def test_links_are_laid_out_as_numbers(spark, edges, monkeypatch, algorithm):
     seen = []
     for module, name in ((R, "prepare_graph"), (A, "undirected_pairs")):
