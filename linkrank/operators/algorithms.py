@@ -442,9 +442,10 @@ def triangles(pairs: DataFrame, split_rows: int | None = None) -> DataFrame:
 
 def triangle_count(edges: DataFrame, split_rows: int | None = None) -> DataFrame:
     """``page, triangles``: triangles through each page of the undirected graph."""
-    found = triangles(undirected_pairs(edges).checkpoint(eager=True), split_rows)
+    keys = page_keys(edges)
+    found = triangles(undirected_pairs(keys.of_links(edges)).checkpoint(eager=True), split_rows)
     corners = found.select(F.explode(F.array("low", "a", "b")).alias("page"))
-    return corners.groupBy("page").agg(F.count(F.lit(1)).alias("triangles"))
+    return keys.named(corners.groupBy("page").agg(F.count(F.lit(1)).alias("triangles")))
 
 
 # ------------------------------------------------------ strong components
