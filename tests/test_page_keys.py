@@ -41,7 +41,11 @@ def test_only_changed_cores_are_sent(spark, edges, monkeypatch):
     assert senders[0] == 9 and max(senders[1:]) <= 2
 
 
-@pytest.mark.parametrize("algorithm", [A.label_propagation, A.weakly_connected_components, bridge_links, A.strongly_connected_components, A.hits, A.pagerank_of_all_pages, A.triangle_count])
+def converged(links):
+    return R.pagerank_until_converged(links, tolerance=0.1)
+
+
+@pytest.mark.parametrize("algorithm", [A.label_propagation, A.weakly_connected_components, bridge_links, A.strongly_connected_components, A.hits, A.pagerank_of_all_pages, A.triangle_count, converged])
 def test_links_are_laid_out_as_numbers(spark, edges, monkeypatch, algorithm):
     seen = []
     for module, name in ((R, "prepare_graph"), (A, "undirected_pairs")):
