@@ -7,6 +7,7 @@ from linkrank.operators import algorithms as A
 from linkrank.operators import page_keys as K
 from linkrank.operators import ranking as R
 from linkrank.operators.cohesion import bridge_links
+from linkrank.operators.distances import distance_bounds
 
 LINKS = [("A", "B"), ("B", "C"), ("C", "A"), ("A", "C"), ("C", ""), ("", "A"), ("A", None)]
 
@@ -53,3 +54,11 @@ def test_links_are_laid_out_as_numbers(spark, edges, monkeypatch, algorithm):
         monkeypatch.setattr(module, name, lambda links, *a, used=used, **how: seen.append(dict(links.dtypes)) or used(links, *a, **how))
     algorithm(edges(LINKS)).collect()
     assert seen and all(set(types.values()) == {"bigint"} for types in seen)
+
+
+def test_distances_are_found_on_numbers(spark, edges, monkeypatch):
+    laid_out, prepare = [], R.prepare_graph
+    monkeypatch.setattr(R, "prepare_graph", lambda links, **how: laid_out.append(dict(links.dtypes)) or prepare(links, **how))
+    bounds = distance_bounds(edges(LINKS), edges([("B", ""), ("no page", "A")]))
+    assert {tuple(r) for r in bounds.collect()} == {("B", "", 2, 2), ("no page", "A", 2, None)}
+    assert laid_out == [{"src": "bigint", "dst": "bigint"}] * 2
