@@ -62,3 +62,15 @@ def test_distances_are_found_on_numbers(spark, edges, monkeypatch):
     bounds = distance_bounds(edges(LINKS), edges([("B", ""), ("no page", "A")]))
     assert {tuple(r) for r in bounds.collect()} == {("B", "", 2, 2), ("no page", "A", 2, None)}
     assert laid_out == [{"src": "bigint", "dst": "bigint"}] * 2
+
+
+def test_ranks_from_one_page_move_numbers(spark, edges, monkeypatch):
+    laid_out, prepare = [], R.prepare_graph
+    monkeypatch.setattr(R, "prepare_graph", lambda links, **how: laid_out.append(dict(links.dtypes)) or prepare(links, **how))
+    ranks = {r.page: r.rank for r in A.personalized_pagerank(edges([("A", "B"), ("A", ""), ("D", "A")]), "A").collect()}
+    assert ranks == pytest.approx({"A": 1 / 1.85, "B": 0.425 / 1.85, "": 0.425 / 1.85})
+    assert laid_out == [{"src": "bigint", "dst": "bigint"}]
+
+
+def test_ranks_from_a_page_without_links(spark, edges):
+    assert A.personalized_pagerank(edges([("A", "B")]), "no page").collect() == [("no page", 1.0)]
