@@ -2,13 +2,17 @@
 
 From every page ``walks_per_page`` walkers start. At each step a walker stops
 with probability 1 - damping, or at a page without out-links; otherwise it
-moves to one of the page's distinct targets, chosen uniformly. A page's
+moves to one of the page's distinct targets, each with the same chance. A page's
 estimated PageRank is its share of all visits, which converges to the
 normalised PageRank whose dangling mass restarts uniformly (Avrachenkov et
-al., 2007). The walk length is geometric, so a few rounds cover almost all
-steps, and every step is two joins on bounded keys.
+al., 2007).
 
-Choosing a random target needs each target's position within its source's
+Walkers on the same page are alike, so a page only holds their number, and a step
+moves one row for each page instead of one for each walker. The walkers of a page
+are dealt out evenly over its targets, from a random target on. Each walker's chances
+stay the same, and the estimates vary less than if every walker chose alone.
+
+Dealing them out needs each target's position within its source's
 list. Positions come from one range-partitioned sort of the links (a hub's
 links are spread over several tasks) plus per-(task, source) counts, so no
 task ever holds a whole hub.
@@ -16,11 +20,13 @@ task ever holds a whole hub.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
 from linkrank.operators import skew
+from linkrank.operators.page_keys import page_keys
 from linkrank.session import shuffle_partitions
 
 
@@ -60,46 +66,40 @@ def walk_visits(
     max_steps: int = 10_000,
 ) -> DataFrame:
     """``page, visits, est_rank``: visit counts of all walks and their shares."""
-    links = G.usable_links(edges)
-    targets, degrees = indexed_targets(links)
-    threshold = skew.split_threshold(targets.count())
-    pages = links.select(F.explode(F.array("src", "dst")).alias("page")).distinct()
-    walkers = (
-        pages.select("page", F.explode(F.sequence(F.lit(1), F.lit(walks_per_page))).alias("r"))
-        .select(F.col("page").alias("cur"), F.xxhash64("page", "r", F.lit(seed)).alias("walker"))
-        .checkpoint(eager=True)
+    keys = page_keys(edges)
+    targets, degrees = indexed_targets(keys.of_links(edges))
+    hot = skew.hot_table(degrees, "src", "deg", skew.split_threshold(targets.count()))
+    by = ["src", "part"]
+    links = (
+        skew.salt(targets, "src", hot, ["dst"])
+        .join(skew.replicate(degrees, "src", hot), by)
+        .repartition(shuffle_partitions(edges.sparkSession), *by)
+        .sortWithinPartitions(*by)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    # Pages that many walkers reach at once, from the expected walkers per
-    # step (walks_per_page times the one-step inflow), found once.
-    inflow = (
-        targets.join(degrees, "src")
-        .groupBy(F.col("dst").alias("cur"))
-        .agg((F.sum(F.lit(1.0) / F.col("deg")) * F.lit(walks_per_page)).alias("expected"))
-    )
-    hot = skew.hot_table(inflow, "cur", "expected", threshold)
-    per_page = degrees.withColumnRenamed("src", "cur")
-    degree_pieces = skew.replicate(per_page, "cur", hot)
-    positions = [walkers.select("cur")]
+    walkers = keys.titles.select("page", F.lit(walks_per_page).cast("long").alias("n")).checkpoint()
+    positions = [walkers]
     step = 0
     while step < max_steps and not walkers.isEmpty():
         step += 1
-        coin = F.xxhash64("walker", F.lit(step), F.lit(seed), F.lit("go"))
-        going = walkers.where(F.pmod(coin, F.lit(1_000_000)) < F.lit(int(damping * 1_000_000)))
-        with_deg = skew.salt(going, "cur", hot, ["walker"]).join(degree_pieces, ["cur", "part"])
-        pick = F.pmod(F.xxhash64("walker", F.lit(step), F.lit(seed), F.lit("to")), F.col("deg"))
-        walkers = (
-            with_deg.select("walker", F.col("cur").alias("src"), pick.alias("idx"))
-            .join(targets, ["src", "idx"])
-            .select("walker", F.col("dst").alias("cur"))
-            .checkpoint(eager=True)
-        )
-        positions.append(walkers.select("cur"))
+        # A number from 0 to 1 for each page and step rounds the walkers that go on up or down.
+        chance = F.pmod(F.xxhash64("page", F.lit(step), F.lit(seed), F.lit("go")), F.lit(1_000_000)) / 1_000_000
+        going = walkers.select(
+            F.col("page").alias("src"),
+            F.floor(F.col("n") * F.lit(damping) + chance).alias("n"),
+            F.xxhash64("page", F.lit(step), F.lit(seed), F.lit("to")).alias("first"),
+        ).where("n > 0")
+        # Every target gets the same number; those left over go one each to the targets from a random one on.
+        dealt = F.expr("n div deg + if(pmod(idx - pmod(first, deg), deg) < n % deg, 1, 0)")
+        moved = links.join(skew.replicate(going, "src", hot), by).select(F.col("dst").alias("page"), dealt.alias("n"))
+        walkers = moved.where("n > 0").groupBy("page").agg(F.sum("n").alias("n")).checkpoint()
+        positions.append(walkers)
+    links.unpersist()
     # Every position of every walk, counted once at the end.
     everywhere = positions[0]
     for more in positions[1:]:
         everywhere = everywhere.unionAll(more)
-    visits = everywhere.groupBy(F.col("cur").alias("page")).agg(F.count(F.lit(1)).alias("visits"))
-    visits = visits.checkpoint(eager=True)
+    visits = keys.named(everywhere.groupBy("page").agg(F.sum("n").alias("visits"))).checkpoint()
     total = visits.agg(F.sum("visits")).first()[0]
     return visits.select("page", "visits", (F.col("visits") / F.lit(total)).alias("est_rank"))
 
