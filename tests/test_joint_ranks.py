@@ -1,6 +1,7 @@
 """Rankings computed together, against the same rankings computed one by one."""
 
 import datetime
+import glob
 import random
 
 import pytest
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import ranking as R
 from linkrank.operators.joint_ranks import joint_pagerank
-from linkrank.plans import feed_jobs
-from linkrank.session import dataset_dir
+from linkrank.plans import feed_jobs, rank_jobs
+from linkrank.session import dataset_dir, job_dir
 
 COUNTS = {"even": "n.even", "odd": "n.odd", "once": "1"}
 
@@ -63,3 +64,12 @@ def test_timeline_keeps_a_link_once_for_all_days(spark, tmp_path):
         assert len(found) == len(wanted)
     # Six links, one of them in two periods.
     assert spark.read.parquet(dataset_dir(spark, str(tmp_path), "rank_timeline", "periods")).count() == 7
+
+def test_comparison_ranks_both_ways_in_the_same_rounds(spark, edges, rows, tmp_path):
+    edges(rows).write.parquet(f"{tmp_path}/wiki_links.parquet")
+    stored = lambda: set(glob.glob(f"{job_dir(spark, 'rank_comparison')}/*/named/round=*"))
+    before = stored()
+    found = rank_jobs.rank_comparison(spark, str(tmp_path))
+    assert ranks(found) == pytest.approx(ranks(R.pagerank(edges(rows))), abs=1e-9)
+    (together,) = stored() - before
+    assert spark.read.parquet(together).columns == ["page", "rank", "rank_distinct"]
